@@ -154,10 +154,13 @@ def apply_contract(df: DataFrame, contract: Contract, entries: str = "entries",
         .when(is_object, F.array_compact(F.array(*errors)))
         .otherwise(F.array(F.lit("malformed")))
     )
-    checked = picked.withColumn("errors", errs)
-    valid = is_object & (F.size("errors") == 0)
-    return (
-        checked.withColumn("valid", valid)
-        .withColumn("record", F.when(F.col("valid"), F.struct(*values)))
-        .drop("_fields")
+    valid = is_object & (F.size(errs) == 0)
+    outputs = F.struct(
+        errs.alias("errors"),
+        valid.alias("valid"),
+        F.when(valid, F.struct(*values)).alias("record"),
     )
+    # One-row inline: filters on valid or errors stay above this Generate
+    # and read the computed columns rather than re-evaluating the contract.
+    keep = [c for c in picked.columns if c != "_fields"]
+    return picked.select(*keep, F.inline(F.array(outputs)))

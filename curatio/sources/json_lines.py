@@ -77,11 +77,14 @@ def scan_lines(landed: DataFrame) -> DataFrame:
     """
     cleaned = landed.withColumn("_clean", F.coalesce(clean_line(F.col("line")), F.lit("")))
     parsed = cleaned.withColumn("_parsed", parse_object(F.col("_clean")))
-    classified = parsed.withColumn("status", line_status(F.col("_clean"), F.col("_parsed")))
-    is_object = F.col("status") == F.lit(STATUS_OBJECT)
-    return classified.select(
-        *landed.columns,
-        "status",
+    status = line_status(F.col("_clean"), F.col("_parsed"))
+    is_object = status == F.lit(STATUS_OBJECT)
+    outputs = F.struct(
+        status.alias("status"),
         F.when(is_object, raw_keys(F.col("_parsed"))).otherwise(F.array().cast("array<string>")).alias("keys"),
         F.when(is_object, object_entries(F.col("_parsed"))).alias("entries"),
     )
+    # One-row inline: a Generate that the optimizer cannot push filters
+    # through, so later filters on status read the computed column instead
+    # of re-parsing the line inside the filter.
+    return parsed.select(*landed.columns, F.inline(F.array(outputs)))
