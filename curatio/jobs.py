@@ -30,6 +30,7 @@ from curatio.plans.pipeline import (
     validation_history,
     zone_root,
 )
+from curatio.sources.checkpoints import materialize
 from curatio.sources.snapshots import SnapshotNotFound, read_latest_snapshot, write_snapshot
 
 __all__ = [
@@ -96,14 +97,14 @@ def curated_quality_report(spark: SparkSession, landing: str, run_ts=None) -> Da
 
 def abt_quality_report(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     """The 79 checks of the ABT built from the curated feeds."""
-    return reports.abt_quality_report(reports.full_refresh_rows(_tables(spark, landing, run_ts)))
+    return reports.abt_quality_report(materialize(reports.full_refresh_rows(_tables(spark, landing, run_ts))))
 
 
 def quality_gate(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     """Per table of one run: checks, failures and whether it may be published."""
     tables = _tables(spark, landing, run_ts)
     results = reports.curated_quality_report(tables).unionByName(
-        reports.abt_quality_report(reports.full_refresh_rows(tables))
+        reports.abt_quality_report(materialize(reports.full_refresh_rows(tables)))
     )
     return reports.quality_gate(results)
 

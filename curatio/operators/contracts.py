@@ -23,11 +23,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from curatio.functions.json_text import INTEGER_TYPES, STATUS_BLANK, STATUS_OBJECT, last_entry
+from curatio.functions.json_text import INTEGER_TYPES, STATUS_BLANK, STATUS_OBJECT
 
 INTEGER = "integer"
 STRING = "string"
@@ -47,7 +46,7 @@ _SPARK_TYPES = {
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A string that a lax float field accepts: optional sign, digits with an
 # optional decimal point, optional exponent. A decimal comma is not accepted.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _LONG_LIMIT = 9.223372036854775807e18
 
 
@@ -81,48 +80,43 @@ class Contract:
         return name in self.field_names
 
 
-def _variant(entry: Column, type_name: str) -> Column:
-    return F.try_variant_get(entry["value"], "$", type_name)
+_INT_TYPES_SQL = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
 
 
-def typed_value(kind: str, entry: Column) -> tuple[Column, Column]:
-    """(type_ok, value) for a non-null entry under the given field kind."""
-    jtype = entry["jtype"]
-    is_int = jtype.isin(*INTEGER_TYPES)
+def _get(entry: str, type_name: str) -> str:
+    return f"try_variant_get({entry}.value, '$', '{type_name}')"
+
+
+def typed_value_sql(kind: str, entry: str) -> str:
+    """SQL for the entry's value converted for the field kind, or null when
+    the JSON value does not have an accepted type (or is JSON null).
+
+    Conversions are guarded by the JSON type, so each value is converted at
+    most once.
+    """
+    jt = f"{entry}.jtype"
     if kind == INTEGER:
-        return is_int, _variant(entry, "bigint")
+        return f"CASE WHEN {jt} IN ({_INT_TYPES_SQL}) THEN {_get(entry, 'bigint')} END"
     if kind == STRING:
-        return jtype == F.lit("STRING"), _variant(entry, "string")
+        return f"CASE WHEN {jt} = 'STRING' THEN {_get(entry, 'string')} END"
     if kind == BOOLEAN:
-        return jtype == F.lit("BOOLEAN"), _variant(entry, "boolean")
+        return f"CASE WHEN {jt} = 'BOOLEAN' THEN {_get(entry, 'boolean')} END"
     if kind == LAX_INTEGER:
-        dec = _variant(entry, "decimal(38,10)")
-        dbl = _variant(entry, "double")
-        text = _variant(entry, "string")
-        dec_whole = jtype.startswith("DECIMAL") & (dec == F.floor(dec))
-        dec_value = dec.try_cast("bigint")
-        dbl_ok = (jtype == F.lit("DOUBLE")) & (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(_LONG_LIMIT))
-        text_value = text.try_cast("bigint")
-        text_ok = (jtype == F.lit("STRING")) & text.rlike(_INTEGER_TEXT) & text_value.isNotNull()
-        value = (
-            F.when(is_int, _variant(entry, "bigint"))
-            .when(dec_whole, dec_value)
-            .when(dbl_ok, dbl.cast("bigint"))
-            .when(text_ok, text_value)
+        dec, dbl, text = _get(entry, "decimal(38,10)"), _get(entry, "double"), _get(entry, "string")
+        return (
+            f"CASE WHEN {jt} IN ({_INT_TYPES_SQL}) THEN {_get(entry, 'bigint')} "
+            f"WHEN {jt} LIKE 'DECIMAL%' THEN CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END "
+            f"WHEN {jt} = 'DOUBLE' THEN CASE WHEN {dbl} = floor({dbl}) AND abs({dbl}) < {_LONG_LIMIT!r} "
+            f"THEN CAST({dbl} AS BIGINT) END "
+            f"WHEN {jt} = 'STRING' THEN CASE WHEN {text} RLIKE '{_INTEGER_TEXT}' THEN try_cast({text} AS BIGINT) END END"
         )
-        ok = is_int | (dec_whole & dec_value.isNotNull()) | dbl_ok | text_ok
-        return ok, value
     if kind == LAX_FLOAT:
-        is_number = is_int | jtype.startswith("DECIMAL") | (jtype == F.lit("DOUBLE"))
-        is_bool = jtype == F.lit("BOOLEAN")
-        text = _variant(entry, "string")
-        text_ok = (jtype == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT)
-        value = (
-            F.when(is_number, _variant(entry, "double"))
-            .when(is_bool, F.when(_variant(entry, "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(text_ok, text.try_cast("double"))
+        text = _get(entry, "string")
+        return (
+            f"CASE WHEN {jt} IN ({_INT_TYPES_SQL}) OR {jt} LIKE 'DECIMAL%' OR {jt} = 'DOUBLE' THEN {_get(entry, 'double')} "
+            f"WHEN {jt} = 'BOOLEAN' THEN CASE WHEN {_get(entry, 'boolean')} THEN 1.0D ELSE 0.0D END "
+            f"WHEN {jt} = 'STRING' THEN CASE WHEN {text} RLIKE '{_DECIMAL_TEXT}' THEN try_cast({text} AS DOUBLE) END END"
         )
-        return is_number | is_bool | text_ok, value
     raise ValueError(f"unknown field kind {kind!r}")
 
 
@@ -132,35 +126,40 @@ def apply_contract(df: DataFrame, contract: Contract, entries: str = "entries",
     Adds ``errors`` (array<string>), ``valid`` (boolean) and ``record`` (a
     struct of the contract's typed fields, null where invalid). Blank lines
     get empty errors and ``valid = false``.
+
+    Three stages keep every expensive expression evaluated once per row:
+    pick each field's entry, convert each value, then assemble errors and
+    the record from those columns. The expressions are written as SQL text,
+    which keeps building a wide contract cheap.
     """
-    picked = df.withColumn(
-        "_fields",
-        F.struct(*[last_entry(F.col(entries), f.name).alias(f.name) for f in contract.fields]),
+    keep = [f"`{c}`" for c in df.columns]
+    fields = list(enumerate(contract.fields))
+    picked = df.selectExpr(
+        *keep,
+        *[f"try_element_at(filter({entries}, e -> e.name = '{f.name}'), -1) AS _f{i}" for i, f in fields],
+    )
+    converted = picked.selectExpr(
+        *keep,
+        *[f"coalesce(_f{i}.jtype, 'MISSING') AS _j{i}" for i, _ in fields],
+        *[f"{typed_value_sql(f.kind, f'_f{i}')} AS _v{i}" for i, f in fields],
     )
-    errors, values = [], []
-    for f in contract.fields:
-        entry = F.col("_fields")[f.name]
-        ok, value = typed_value(f.kind, entry)
-        is_null = entry["jtype"] == F.lit("VOID")
-        error = F.when(entry.isNull(), F.lit(f"{f.name}:missing"))
+    errors = []
+    for i, f in fields:
+        err = f"WHEN _j{i} = 'MISSING' THEN '{f.name}:missing' "
         if not f.nullable:
-            error = error.when(is_null, F.lit(f"{f.name}:null"))
-        error = error.when(~is_null & ~ok, F.lit(f"{f.name}:type"))
-        errors.append(error)
-        values.append(F.when(is_null, F.lit(None).cast(f.spark_type)).otherwise(value.cast(f.spark_type)).alias(f.name))
-    is_object = F.col(status) == F.lit(STATUS_OBJECT)
+            err += f"WHEN _j{i} = 'VOID' THEN '{f.name}:null' "
+        err += f"WHEN _j{i} <> 'VOID' AND _v{i} IS NULL THEN '{f.name}:type'"
+        errors.append(f"CASE {err} END")
     errs = (
-        F.when(F.col(status) == F.lit(STATUS_BLANK), F.array().cast("array<string>"))
-        .when(is_object, F.array_compact(F.array(*errors)))
-        .otherwise(F.array(F.lit("malformed")))
-    )
-    valid = is_object & (F.size(errs) == 0)
-    outputs = F.struct(
-        errs.alias("errors"),
-        valid.alias("valid"),
-        F.when(valid, F.struct(*values)).alias("record"),
+        f"CASE WHEN {status} = '{STATUS_BLANK}' THEN CAST(array() AS array<string>) "
+        f"WHEN {status} = '{STATUS_OBJECT}' THEN array_compact(array({', '.join(errors)})) "
+        f"ELSE array('malformed') END"
     )
+    valid = f"({status} = '{STATUS_OBJECT}' AND size({errs}) = 0)"
+    record = "named_struct(" + ", ".join(
+        f"'{f.name}', CAST(_v{i} AS {f.spark_type.simpleString()})" for i, f in fields
+    ) + ")"
     # One-row inline: filters on valid or errors stay above this Generate
     # and read the computed columns rather than re-evaluating the contract.
-    keep = [c for c in picked.columns if c != "_fields"]
-    return picked.select(*keep, F.inline(F.array(outputs)))
+    outputs = f"inline(array(named_struct('errors', {errs}, 'valid', {valid}, 'record', CASE WHEN {valid} THEN {record} END)))"
+    return converted.selectExpr(*keep, outputs)

@@ -27,7 +27,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import tempfile
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -39,6 +38,7 @@ from curatio.operators.quality import RESULT_SCHEMA, QualityGateError, run_suite
 from curatio.plans import reports, retail
 from curatio.plans.abt import analytics_base_table
 from curatio.plans.feeds import curate_parsed, parse_feed, quarantine_parsed, read_feed
+from curatio.sources.checkpoints import checkpoint_dir, materialize
 from curatio.sources.snapshots import (
     SnapshotNotFound,
     new_snapshot_id,
@@ -56,37 +56,6 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from the context or ``spark.checkpoint.dir``.
-
-    On a local master with none configured, a private temporary folder is
-    set (a local run has no other machines to share it with); on a cluster a
-    missing setting is an error, because checkpoints must be on shared storage.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="curatio-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running publishing jobs")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Profiles and suites read their input many times; reading a checkpoint
-    avoids re-planning and re-running an expensive plan for each metric.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def zone_root(spark: SparkSession) -> str:
     """Root of the output zones for entry points that take no explicit root."""
     configured = spark.conf.get(ZONE_ROOT_SETTING, None)

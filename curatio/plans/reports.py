@@ -15,11 +15,19 @@ from curatio.operators.quality import gate_summary, run_suite
 from curatio.plans import abt as abt_plan
 from curatio.plans import retail
 from curatio.plans.feeds import curate_feed, union_all
+from curatio.sources.checkpoints import materialize
 
 
-def curated_tables(spark: SparkSession, root: str, run_ts) -> dict[str, DataFrame]:
-    """Curated rows of the five feeds, keyed by table name."""
-    return {spec.table: curate_feed(spark, root, spec.feed, run_ts) for spec in retail.FEEDS.values()}
+def curated_tables(spark: SparkSession, root: str, run_ts, materialized: bool = True) -> dict[str, DataFrame]:
+    """Curated rows of the five feeds, keyed by table name.
+
+    By default each table is checkpointed once, so reports that read a table
+    several times (suites, joins, scalar subqueries) parse its feed once.
+    """
+    tables = {spec.table: curate_feed(spark, root, spec.feed, run_ts) for spec in retail.FEEDS.values()}
+    if materialized:
+        tables = {name: materialize(df) for name, df in tables.items()}
+    return tables
 
 
 def full_refresh_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -25,8 +25,18 @@ LANDED_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string
 
 
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed feed table stored as Parquet."""
-    return spark.read.parquet(path)
+    """Read a landed feed table stored as Parquet.
+
+    Parsing is CPU-bound, so a table that scans as fewer partitions than the
+    cluster has cores (a few large row groups) is spread round-robin over
+    all cores first. Large inputs already split into many partitions and
+    are left as they are.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,14 +87,14 @@ def scan_lines(landed: DataFrame) -> DataFrame:
     """
     cleaned = landed.withColumn("_clean", F.coalesce(clean_line(F.col("line")), F.lit("")))
     parsed = cleaned.withColumn("_parsed", parse_object(F.col("_clean")))
-    status = line_status(F.col("_clean"), F.col("_parsed"))
-    is_object = status == F.lit(STATUS_OBJECT)
+    classified = parsed.withColumn("_status", line_status(F.col("_clean"), F.col("_parsed")))
+    is_object = F.col("_status") == F.lit(STATUS_OBJECT)
     outputs = F.struct(
-        status.alias("status"),
+        F.col("_status").alias("status"),
         F.when(is_object, raw_keys(F.col("_parsed"))).otherwise(F.array().cast("array<string>")).alias("keys"),
         F.when(is_object, object_entries(F.col("_parsed"))).alias("entries"),
     )
     # One-row inline: a Generate that the optimizer cannot push filters
     # through, so later filters on status read the computed column instead
     # of re-parsing the line inside the filter.
-    return parsed.select(*landed.columns, F.inline(F.array(outputs)))
+    return classified.select(*landed.columns, F.inline(F.array(outputs)))
