@@ -18,4 +18,4 @@ def parse_order_date(text: Column) -> Column:
     head = F.substring(t, 1, 10)
     rest = F.substring(t, 11, 1)
     shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ((F.length(t) == 10) | rest.isin(" ", "T"))
-    return F.when(shaped, F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(head, "yyyy-MM-dd"))
