@@ -453,7 +453,6 @@ def profile_nullity_correlation(df: DataFrame) -> DataFrame:
     sums and pair co-occurrences are computed from that table, not per row.
     """
     cols = df.columns
-    order = {c: i for i, c in enumerate(cols)}
     total = df.agg(F.count(F.lit(1))).scalar()
     patterns = (
         df.select(missing_pattern(df).alias("p"))
@@ -470,11 +469,13 @@ def profile_nullity_correlation(df: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("sab"))
     )
     n = total.cast("double")
-    names = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))])
+    column_pairs = df.sparkSession.createDataFrame(
+        [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))], "a string, b string"
+    )
     sa = singles.select(F.col("c").alias("a"), F.col("s").cast("double").alias("sa"))
     sb = singles.select(F.col("c").alias("b"), F.col("s").cast("double").alias("sb"))
     varying = (F.col("sa") < n) & (F.col("sb") < n)
-    grid = sa.join(sb, F.col("a") != F.col("b")).where(varying & (names[F.col("a")] < names[F.col("b")]))
+    grid = column_pairs.join(sa, "a").join(sb, "b").where(varying)
     joined = grid.join(pairs, ["a", "b"], "left").withColumn("sab", F.coalesce(F.col("sab").cast("double"), F.lit(0.0)))
     num = n * F.col("sab") - F.col("sa") * F.col("sb")
     den = F.sqrt((n * F.col("sa") - F.col("sa") * F.col("sa")) * (n * F.col("sb") - F.col("sb") * F.col("sb")))

@@ -220,3 +220,50 @@ def test_histogram_and_spearman_match_brute_force(spark):
     expected = pd.Series(pdf["a"]).rank().corr(pd.Series(pdf["b"]).rank())
     assert sp["value"] == pytest.approx(expected, abs=1e-9)
     assert sp["n"] == len(pdf)
+
+
+def test_missing_patterns_and_nullity_correlation(spark):
+    rows = [
+        (1, None, 1.0, "a"),
+        (None, None, float("nan"), "b"),
+        (3, 3, None, None),
+        (4, 4, 4.0, "d"),
+        (None, 5, 5.0, None),
+    ]
+    df = spark.createDataFrame(rows, "w bigint, x bigint, y double, z string")
+    patterns = {tuple(r["missing_columns"]): r["rows"] for r in P.profile_missing(df).collect()}
+    assert patterns == {("x",): 1, ("w", "x", "y"): 1, ("y", "z"): 1, ("w", "z"): 1}
+    pdf = pd.DataFrame(
+        {
+            "w": [0, 1, 0, 0, 1],
+            "x": [1, 1, 0, 0, 0],
+            "y": [0, 1, 1, 0, 0],
+            "z": [0, 0, 1, 0, 1],
+        }
+    )
+    got = {(r["column_a"], r["column_b"]): r["value"] for r in P.profile_nullity_correlation(df).collect()}
+    expected = pdf.corr()
+    assert set(got) == {(a, b) for i, a in enumerate("wxyz") for b in "wxyz"[i + 1 :]}
+    for (a, b), v in got.items():
+        assert v == pytest.approx(expected.loc[a, b], abs=1e-12)
+
+
+def test_read_text_lines_numbers_lines_per_file(spark, scratch_dir):
+    from curatio.plans.feeds import parse_feed
+    from curatio.sources.json_lines import read_text_lines
+
+    a = os.path.join(scratch_dir, "drop-a.json")
+    b = os.path.join(scratch_dir, "drop-b.json")
+    with open(a, "w") as fh:
+        fh.write('{"ProductId": 901,"Name": "Kettle","ManufacturedCountry": "DE","WeightGrams": 740 },\n')
+        fh.write('{"ProductId": 902,"Name": "Whisk","ManufacturedCountry": "FR","WeightGrams": 60 }')
+    with open(b, "w") as fh:
+        fh.write("\n[1]\n")
+    landed = read_text_lines(spark, scratch_dir)
+    got = sorted((r["source_file"].split("/")[-1], r["line_no"], r["line"]) for r in landed.collect())
+    assert [g[:2] for g in got] == [("drop-a.json", 1), ("drop-a.json", 2), ("drop-b.json", 1), ("drop-b.json", 2)]
+    parsed = {r["line"]: (r["status"], r["valid"]) for r in parse_feed(landed, "product_feed").collect()}
+    assert parsed["[1]"] == ("malformed", False)
+    assert parsed[""] == ("blank", False)
+    assert all(v == ("object", True) for k, v in parsed.items() if k.startswith("{"))
+    assert read_text_lines(spark, os.path.join(scratch_dir, "absent")).count() == 0
