@@ -591,12 +591,14 @@ def column_summary(df: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 
-def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
-    """n and the five sums of a Pearson correlation of mid-ranks, per pair.
+def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], counts: dict[str, int]) -> DataFrame:
+    """Spearman value of each pair from mid-ranks.
 
     Ranks are computed once per column over its non-missing rows
     (:func:`ranked_value_counts`), attached to the cells and reassembled per
-    row; valid when every pair's columns are non-missing on the same rows.
+    row. Every pair's columns must be present on the same rows, so the rank
+    sums and sums of squares are per column and only the cross products are
+    per pair; ``counts`` gives each column's non-missing rows.
     """
     with_id = df.select(F.monotonically_increasing_id().alias("_row"), *[as_double(df, c).alias(c) for c in columns])
     cells = with_id.select(
@@ -606,33 +608,27 @@ def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]])
         "column", "value", ((F.col("start") + F.col("end") + 1) / 2.0).alias("rank")
     )
     ranked = cells.join(ranks, ["column", "value"]).groupBy("_row").pivot("column", columns).agg(F.first("rank"))
+    index = {c: i for i, c in enumerate(columns)}
     aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        ra, rb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.sum(ra).alias(f"sa{i}"),
-            F.sum(rb).alias(f"sb{i}"),
-            F.sum(ra * ra).alias(f"saa{i}"),
-            F.sum(rb * rb).alias(f"sbb{i}"),
-            F.sum(ra * rb).alias(f"sab{i}"),
-        ]
+    for c, i in index.items():
+        aggs += [F.sum(F.col(c)).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}")]
+    for k, (a, b) in enumerate(pairs):
+        aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"x{k}"))
     row = ranked.agg(*aggs)
     structs = []
-    for i, (a, b) in enumerate(pairs):
-        n = F.col(f"n{i}").cast("double")
-        sa, sb, saa, sbb, sab = (F.col(f"{k}{i}") for k in ("sa", "sb", "saa", "sbb", "sab"))
+    for k, (a, b) in enumerate(pairs):
+        ia, ib = index[a], index[b]
+        n = F.lit(float(counts[a]))
+        sa, sb, saa, sbb, sab = F.col(f"s{ia}"), F.col(f"s{ib}"), F.col(f"q{ia}"), F.col(f"q{ib}"), F.col(f"x{k}")
         num = n * sab - sa * sb
         den = F.sqrt((n * saa - sa * sa) * (n * sbb - sb * sb))
-        value = F.when((n >= 2) & (den > 0), num / den)
         structs.append(
             F.struct(
                 F.lit(a).alias("column_a"),
                 F.lit(b).alias("column_b"),
                 F.lit("spearman").alias("method"),
-                F.col(f"n{i}").cast("bigint").alias("n"),
-                value.alias("value"),
+                F.lit(counts[a]).cast("bigint").alias("n"),
+                F.when((n >= 2) & (den > 0), num / den).alias("value"),
             )
         )
     return _wide_to_long(row, structs)
@@ -655,10 +651,12 @@ def spearman(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     own = [(a, b) for a, b in pairs if (a, b) not in set(shared)]
     frames = []
     if shared:
-        frames.append(_rank_sums(df, columns, shared))
+        used = sorted({c for pair in shared for c in pair}, key=columns.index)
+        frames.append(_rank_sums(df, used, shared, {c: present[c] for c in used}))
     for a, b in own:
         subset = df.where(~missing(df, a) & ~missing(df, b)).select(a, b)
-        frames.append(_rank_sums(subset, [a, b], [(a, b)]))
+        both = present[f"{a}|{b}"]
+        frames.append(_rank_sums(subset, [a, b], [(a, b)], {a: both, b: both}))
     return _union(frames)
 
 

@@ -267,3 +267,16 @@ def test_read_text_lines_numbers_lines_per_file(spark, scratch_dir):
     assert parsed[""] == ("blank", False)
     assert all(v == ("object", True) for k, v in parsed.items() if k.startswith("{"))
     assert read_text_lines(spark, os.path.join(scratch_dir, "absent")).count() == 0
+
+
+def test_spearman_shared_rows_path(spark):
+    rng = np.random.default_rng(11)
+    a = rng.integers(0, 15, 200).astype(float)
+    b = a * 0.5 + rng.normal(0, 2, 200)
+    c = rng.integers(0, 3, 200).astype(float)
+    df = spark.createDataFrame([tuple(map(float, t)) for t in zip(a, b, c)], "a double, b double, c double")
+    got = {(r["column_a"], r["column_b"]): r["value"] for r in P.spearman(df).collect()}
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c}).rank()
+    for (x, y), v in got.items():
+        assert v == pytest.approx(pdf[x].corr(pdf[y]), abs=1e-9)
+    assert len(got) == 3
