@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curatio.sources.tables import read_parquet
 from curatio.functions.json_text import (
     STATUS_OBJECT,
     clean_line,
@@ -25,18 +26,8 @@ LANDED_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string
 
 
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed feed table stored as Parquet.
-
-    Parsing is CPU-bound, so a table that scans as fewer partitions than the
-    cluster has cores (a few large row groups) is spread round-robin over
-    all cores first. Large inputs already split into many partitions and
-    are left as they are.
-    """
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read a landed feed table stored as Parquet (see :func:`read_parquet`)."""
+    return read_parquet(spark, path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
