@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curatio.sources.checkpoints import materialize
+
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 FLOATING = (T.DoubleType, T.FloatType)
 QUANTILES = [("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
@@ -171,18 +173,23 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 # ---------------------------------------------------------------- exact ranks
 
 
-def ranked_value_counts(values: DataFrame, partitions: int | None = None) -> DataFrame:
+def value_counts(values: DataFrame) -> DataFrame:
+    """(column, value, cnt) from (column, value) cells, with partial aggregation."""
+    return values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def ranked_value_counts(counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct (column, value) with their count and rank interval.
 
-    ``values`` holds (column, value) cells. Returns (column, value, cnt,
-    start, end) where rows of the column sorted by value occupy positions
-    ``[start, end)`` (0-based). Distinct values are range-partitioned, ranked
-    inside each partition, and shifted by the counts of earlier partitions,
-    which form a table of partitions x columns rows.
+    ``counts`` holds (column, value, cnt) with one row per distinct value
+    (see :func:`value_counts`). Returns (column, value, cnt, start, end)
+    where rows of the column sorted by value occupy positions
+    ``[start, end)`` (0-based). Distinct values are range-partitioned,
+    ranked inside each partition, and shifted by the counts of earlier
+    partitions, which form a table of partitions x columns rows.
     """
-    spark = values.sparkSession
+    spark = counts.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = counts.repartitionByRange(parts, "column", "value").withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy("column", "value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranged.withColumn("_local_end", F.sum("cnt").over(local))
@@ -212,10 +219,10 @@ def values_at_positions(ranked: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_frame(long_values: DataFrame, probs: list[tuple[str, float]]) -> DataFrame:
+def _quantile_frame(counts: DataFrame, probs: list[tuple[str, float]]) -> DataFrame:
     """q(p) per column and name with linear interpolation between ranks."""
-    counts = long_values.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(
+    sizes = counts.groupBy("column").agg(F.sum("cnt").alias("n"))
+    targets = sizes.select(
         "column",
         "n",
         F.inline(F.array(*[F.struct(F.lit(name).alias("q"), F.lit(p).alias("p")) for name, p in probs])),
@@ -226,8 +233,7 @@ def _quantile_frame(long_values: DataFrame, probs: list[tuple[str, float]]) -> D
     positions = targets.select("column", F.col("f").alias("pos")).unionByName(
         targets.select("column", F.col("f1").alias("pos"))
     ).distinct()
-    ranked = ranked_value_counts(long_values)
-    found = values_at_positions(ranked, positions)
+    found = values_at_positions(ranked_value_counts(counts), positions)
     lo = found.select("column", F.col("pos").alias("f"), F.col("value").alias("xf"))
     hi = found.select("column", F.col("pos").alias("f1"), F.col("value").alias("xf1"))
     t = targets.join(lo, ["column", "f"]).join(hi, ["column", "f1"])
@@ -238,17 +244,25 @@ def _quantile_frame(long_values: DataFrame, probs: list[tuple[str, float]]) -> D
 
 
 def profile_quantiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact p05..p95, range, IQR and median absolute deviation per numeric column."""
+    """Exact p05..p95, range, IQR and median absolute deviation per numeric column.
+
+    Cells are counted once per distinct (column, value) and that table is
+    checkpointed; quantiles, the range and the deviations from the median
+    are all computed from it.
+    """
     columns = list(columns or numeric_columns(df))
-    cells = _long_numeric(df, columns)
-    q = _quantile_frame(cells, QUANTILES)
+    counts = materialize(value_counts(_long_numeric(df, columns)))
+    q = _quantile_frame(counts, QUANTILES)
     wide = q.groupBy("column").pivot("q", [name for name, _ in QUANTILES]).agg(F.first("value"))
     medians = wide.select("column", F.col("p50").alias("_median"))
-    deviations = cells.join(F.broadcast(medians), "column").select(
-        "column", F.abs(F.col("value") - F.col("_median")).alias("value")
+    deviations = (
+        counts.join(F.broadcast(medians), "column")
+        .select("column", F.abs(F.col("value") - F.col("_median")).alias("value"), "cnt")
+        .groupBy("column", "value")
+        .agg(F.sum("cnt").alias("cnt"))
     )
     mad = _quantile_frame(deviations, [("mad", 0.5)]).select("column", F.col("value").alias("mad"))
-    extremes = cells.groupBy("column").agg((F.max("value") - F.min("value")).alias("range"))
+    extremes = counts.groupBy("column").agg((F.max("value") - F.min("value")).alias("range"))
     out = wide.join(extremes, "column").join(mad, "column")
     return out.select(
         "column",
@@ -604,7 +618,7 @@ def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]],
     cells = with_id.select(
         "_row", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
     ).where(F.col("value").isNotNull())
-    ranks = ranked_value_counts(cells.select("column", "value")).select(
+    ranks = ranked_value_counts(value_counts(cells.select("column", "value"))).select(
         "column", "value", ((F.col("start") + F.col("end") + 1) / 2.0).alias("rank")
     )
     ranked = cells.join(ranks, ["column", "value"]).groupBy("_row").pivot("column", columns).agg(F.first("rank"))
