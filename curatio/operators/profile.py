@@ -120,54 +120,51 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Moments and counts per numeric column, in one pass."""
+    """Moments and counts per numeric column, in one pass.
+
+    Cells are reshaped to (column, value) and aggregated per column: a
+    handful of aggregate functions over a small grouping key compile to far
+    less code than one row holding every column's statistics.
+    """
     columns = list(columns or numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(columns):
-        x = as_double(df, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-            F.sum(x).alias(f"sum{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.var_samp(x).alias(f"var{i}"),
-            F.var_pop(x).alias(f"m2{i}"),
-            F.skewness(x).alias(f"g1{i}"),
-            F.kurtosis(x).alias(f"g2{i}"),
-            F.count_if(x == 0).alias(f"z{i}"),
-            F.count_if(x < 0).alias(f"neg{i}"),
-        ]
-    row = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(columns):
-        n = F.col(f"n{i}").cast("double")
-        var = F.col(f"var{i}")
-        std = F.sqrt(var)
-        mean = F.col(f"mean{i}")
-        flat = F.col(f"m2{i}") == 0
-        g1 = F.col(f"g1{i}")
-        g2 = F.col(f"g2{i}")
-        skew = F.when((n > 2) & ~flat, g1 * F.sqrt(n * (n - 1)) / (n - 2))
-        kurt = F.when((n > 3) & ~flat, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"n{i}").cast("bigint").alias("n"),
-                F.col(f"min{i}").alias("min"),
-                F.col(f"max{i}").alias("max"),
-                F.col(f"sum{i}").alias("sum"),
-                mean.alias("mean"),
-                F.when(n > 1, var).alias("variance"),
-                F.when(n > 1, std).alias("stddev"),
-                F.when((n > 1) & (mean != 0), std / mean).alias("cv"),
-                skew.alias("skewness"),
-                kurt.alias("kurtosis"),
-                F.col(f"z{i}").cast("bigint").alias("zeros"),
-                F.col(f"neg{i}").cast("bigint").alias("negatives"),
-            )
-        )
-    return _wide_to_long(row, structs)
+    cells = _long_numeric(df, columns)
+    x = F.col("value")
+    stats = cells.groupBy("column").agg(
+        F.count(x).alias("n"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.sum(x).alias("sum"),
+        F.avg(x).alias("mean"),
+        F.var_samp(x).alias("var"),
+        F.var_pop(x).alias("m2"),
+        F.skewness(x).alias("g1"),
+        F.kurtosis(x).alias("g2"),
+        F.count_if(x == 0).alias("zeros"),
+        F.count_if(x < 0).alias("negatives"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    var = F.col("var")
+    std = F.sqrt(var)
+    mean = F.col("mean")
+    flat = F.col("m2") == 0
+    skew = F.when((n > 2) & ~flat, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    kurt = F.when((n > 3) & ~flat, ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    return names.join(stats, "column", "left").select(
+        "column",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        "min",
+        "max",
+        "sum",
+        mean.alias("mean"),
+        F.when(n > 1, var).alias("variance"),
+        F.when(n > 1, std).alias("stddev"),
+        F.when((n > 1) & (mean != 0), std / mean).alias("cv"),
+        skew.alias("skewness"),
+        kurt.alias("kurtosis"),
+        F.coalesce(F.col("zeros"), F.lit(0)).cast("bigint").alias("zeros"),
+        F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint").alias("negatives"),
+    )
 
 
 # ---------------------------------------------------------------- exact ranks

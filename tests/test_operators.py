@@ -280,3 +280,18 @@ def test_spearman_shared_rows_path(spark):
     for (x, y), v in got.items():
         assert v == pytest.approx(pdf[x].corr(pdf[y]), abs=1e-9)
     assert len(got) == 3
+
+
+def test_numeric_moments_match_brute_force(spark):
+    df = _numeric_frame(spark)
+    got = {r["column"]: r for r in P.profile_numeric(df).collect()}
+    pdf = df.toPandas()
+    for c in ["a", "b"]:
+        xs = pd.Series([x for x in pdf[c] if x is not None and not math.isnan(x)], dtype=float)
+        assert got[c]["n"] == len(xs)
+        assert got[c]["mean"] == pytest.approx(xs.mean(), rel=1e-9)
+        assert got[c]["variance"] == pytest.approx(xs.var(ddof=1), rel=1e-9)
+        assert got[c]["skewness"] == pytest.approx(xs.skew(), rel=1e-6)
+        assert got[c]["kurtosis"] == pytest.approx(xs.kurt(), rel=1e-6)
+        assert got[c]["zeros"] == int((xs == 0).sum())
+        assert got[c]["negatives"] == int((xs < 0).sum())
