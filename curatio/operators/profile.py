@@ -602,23 +602,39 @@ def column_summary(df: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 
+MAP_LOOKUP_MAX_VALUES = 10_000
+
+
 def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], counts: dict[str, int]) -> DataFrame:
     """Spearman value of each pair from mid-ranks.
 
-    Ranks are computed once per column over its non-missing rows
-    (:func:`ranked_value_counts`), attached to the cells and reassembled per
-    row. Every pair's columns must be present on the same rows, so the rank
-    sums and sums of squares are per column and only the cross products are
-    per pair; ``counts`` gives each column's non-missing rows.
+    Ranks are computed once per column over its non-missing values
+    (:func:`ranked_value_counts`). A column with at most
+    ``MAP_LOOKUP_MAX_VALUES`` distinct values (measured first) looks its
+    ranks up in a map built by a scalar subquery and shipped to every task;
+    a column with more joins its rank table on the value. Every pair's
+    columns must be present on the same rows, so rank sums and sums of
+    squares are per column and only the cross products are per pair;
+    ``counts`` gives each column's non-missing rows.
     """
-    with_id = df.select(F.monotonically_increasing_id().alias("_row"), *[as_double(df, c).alias(c) for c in columns])
-    cells = with_id.select(
-        "_row", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    values = df.select(*[as_double(df, c).alias(c) for c in columns])
+    cells = values.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
     ).where(F.col("value").isNotNull())
-    ranks = ranked_value_counts(value_counts(cells.select("column", "value"))).select(
-        "column", "value", ((F.col("start") + F.col("end") + 1) / 2.0).alias("rank")
+    ranks = materialize(
+        ranked_value_counts(value_counts(cells)).select(
+            "column", "value", ((F.col("start") + F.col("end") + 1) / 2.0).alias("rank")
+        )
     )
-    ranked = cells.join(ranks, ["column", "value"]).groupBy("_row").pivot("column", columns).agg(F.first("rank"))
+    distinct = {r["column"]: r["n"] for r in ranks.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked = values
+    for c in columns:
+        own = ranks.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("rank").alias("_r"))
+        if distinct.get(c, 0) <= MAP_LOOKUP_MAX_VALUES:
+            lookup = own.agg(F.map_from_entries(F.collect_list(F.struct("_v", "_r")))).scalar()
+            ranked = ranked.withColumn(c, F.element_at(lookup, F.col(c)))
+        else:
+            ranked = ranked.join(own, ranked[c] == own["_v"], "left").drop(c, "_v").withColumnRenamed("_r", c)
     index = {c: i for i, c in enumerate(columns)}
     aggs = []
     for c, i in index.items():

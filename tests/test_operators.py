@@ -295,3 +295,16 @@ def test_numeric_moments_match_brute_force(spark):
         assert got[c]["kurtosis"] == pytest.approx(xs.kurt(), rel=1e-6)
         assert got[c]["zeros"] == int((xs == 0).sum())
         assert got[c]["negatives"] == int((xs < 0).sum())
+
+
+def test_spearman_join_path_for_many_values(spark, monkeypatch):
+    monkeypatch.setattr(P, "MAP_LOOKUP_MAX_VALUES", 5)
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 40, 150).astype(float)
+    b = -a + rng.normal(0, 5, 150)
+    c = rng.integers(0, 3, 150).astype(float)
+    df = spark.createDataFrame([tuple(map(float, t)) for t in zip(a, b, c)], "a double, b double, c double")
+    got = {(r["column_a"], r["column_b"]): r["value"] for r in P.spearman(df).collect()}
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c}).rank()
+    for (x, y), v in got.items():
+        assert v == pytest.approx(pdf[x].corr(pdf[y]), abs=1e-9)
