@@ -635,30 +635,59 @@ def _rank_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]],
             ranked = ranked.withColumn(c, F.element_at(lookup, F.col(c)))
         else:
             ranked = ranked.join(own, ranked[c] == own["_v"], "left").drop(c, "_v").withColumnRenamed("_r", c)
+    sums, gram = rank_moments(ranked, columns)
     index = {c: i for i, c in enumerate(columns)}
-    aggs = []
-    for c, i in index.items():
-        aggs += [F.sum(F.col(c)).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}")]
-    for k, (a, b) in enumerate(pairs):
-        aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"x{k}"))
-    row = ranked.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
+    rows = []
+    for a, b in pairs:
         ia, ib = index[a], index[b]
-        n = F.lit(float(counts[a]))
-        sa, sb, saa, sbb, sab = F.col(f"s{ia}"), F.col(f"s{ib}"), F.col(f"q{ia}"), F.col(f"q{ib}"), F.col(f"x{k}")
+        n = float(counts[a])
+        sa, sb, saa, sbb, sab = sums[ia], sums[ib], gram[ia][ia], gram[ib][ib], gram[ia][ib]
         num = n * sab - sa * sb
-        den = F.sqrt((n * saa - sa * sa) * (n * sbb - sb * sb))
-        structs.append(
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.lit("spearman").alias("method"),
-                F.lit(counts[a]).cast("bigint").alias("n"),
-                F.when((n >= 2) & (den > 0), num / den).alias("value"),
-            )
-        )
-    return _wide_to_long(row, structs)
+        den2 = (n * saa - sa * sa) * (n * sbb - sb * sb)
+        value = num / den2**0.5 if n >= 2 and den2 > 0 else None
+        rows.append((a, b, "spearman", int(counts[a]), value))
+    return df.sparkSession.createDataFrame(
+        rows, "column_a string, column_b string, method string, n bigint, value double"
+    )
+
+
+def rank_moments(ranked: DataFrame, columns: list[str]) -> tuple[list[float], list[list[float]]]:
+    """Column sums and the Gram matrix (sum of products) of rank columns.
+
+    Each task multiplies its Arrow batches as NumPy matrices (nulls count as
+    zero) and emits one partial k x k matrix; the partials are summed by
+    Spark, so only the k x k result - bounded by the column count - reaches
+    the driver.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(columns)
+
+    def partial(batches):
+        acc = np.zeros((k, k))
+        tot = np.zeros(k)
+        for pdf in batches:
+            m = np.nan_to_num(pdf[columns].to_numpy(dtype="float64", na_value=np.nan))
+            acc += m.T @ m
+            tot += m.sum(axis=0)
+        ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        cells = pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "s": acc.ravel()})
+        diag = pd.DataFrame({"i": np.arange(k), "j": np.full(k, -1), "s": tot})
+        yield pd.concat([cells, diag], ignore_index=True).astype({"i": "int32", "j": "int32"})
+
+    parts = ranked.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInPandas(
+        partial, "i int, j int, s double"
+    )
+    total = parts.groupBy("i", "j").agg(F.sum("s").alias("s")).collect()
+    sums = [0.0] * k
+    gram = [[0.0] * k for _ in range(k)]
+    for r in total:
+        if r["j"] < 0:
+            sums[r["i"]] = r["s"]
+        else:
+            gram[r["i"]][r["j"]] = r["s"]
+    return sums, gram
 
 
 def spearman(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
