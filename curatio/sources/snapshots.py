@@ -108,7 +108,8 @@ def write_quarantine_csv(rejected: DataFrame, folder: str) -> str:
     """Write rejected lines as CSV with a header; reasons joined by ';'.
 
     Writes the (possibly empty) set of rejected lines to a new folder; an
-    existing folder is never overwritten.
+    existing folder is never overwritten. Quotes inside values are doubled
+    (standard CSV), so read it back with ``escape='"'``.
     """
     out = rejected.withColumn("reasons", F.array_join("reasons", ";"))
     out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(folder)
