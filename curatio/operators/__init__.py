@@ -1 +1 @@
-
+"""Reusable DataFrame operators: contracts, curation, joins, features, quality, profiles, state."""

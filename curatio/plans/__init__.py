@@ -1 +1 @@
-
+"""The retail jobs built from the operators."""

@@ -1 +1 @@
-
+"""Readers and writers: landed feeds, Parquet tables, snapshots, quarantine CSV, checkpoints."""

@@ -1 +1 @@
-
+"""Structured Streaming versions of the feed jobs."""

@@ -308,3 +308,28 @@ def test_spearman_join_path_for_many_values(spark, monkeypatch):
     pdf = pd.DataFrame({"a": a, "b": b, "c": c}).rank()
     for (x, y), v in got.items():
         assert v == pytest.approx(pdf[x].corr(pdf[y]), abs=1e-9)
+
+
+def test_weekday_mean_forecast_matches_brute_force(spark):
+    from curatio.plans.forecast import weekday_mean_forecast
+
+    start = dt.date(2026, 1, 1)
+    rows = []
+    for d in range(70):
+        day = start + dt.timedelta(days=d)
+        if d % 9 == 4:
+            continue  # a day without sales counts as zero
+        rows.append(("A", day, (day.weekday() + 1) * 10 + d % 3))
+        if d % 2 == 0:
+            rows.append(("B", day, 5))
+    rows.append((None, start, 100))
+    series = spark.createDataFrame(rows, "k string, d date, v bigint")
+    got = {(r["k"], r["forecast_date"]): r["forecast"] for r in weekday_mean_forecast(series, "k", "d", "v", 14, 4).collect()}
+    pdf = pd.DataFrame([r for r in rows if r[0] is not None], columns=["k", "d", "v"])
+    end = pdf["d"].max()
+    window = pdf[pdf["d"] > end - dt.timedelta(days=28)]
+    assert len(got) == 2 * 14
+    for (k, day), value in got.items():
+        same = window[(window["k"] == k) & (window["d"].map(lambda x: x.weekday()) == day.weekday())]
+        assert value == pytest.approx(same["v"].sum() / 4.0)
+        assert end < day <= end + dt.timedelta(days=14)
