@@ -66,6 +66,20 @@ def _wide_to_long(row: DataFrame, structs: list[Column]) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
+def _ranked_top(top: DataFrame, order: list[Column], fields: list[str]) -> DataFrame:
+    """Number the rows of a small top-k frame 1..k in ``order``.
+
+    The at most k rows are gathered into one sorted array (bounded by k) and
+    exploded with their positions, so no window over a single partition is
+    needed.
+    """
+    keyed = top.select(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *fields).alias("_e"))
+    ordered = keyed.agg(F.sort_array(F.collect_list("_e")).alias("_all"))
+    return ordered.select(F.posexplode("_all").alias("_pos", "_e")).select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), *[F.col("_e")[f].alias(f) for f in fields]
+    )
+
+
 # ---------------------------------------------------------------- overview
 
 
@@ -372,7 +386,7 @@ def profile_top_values(df: DataFrame, k: int = 10, columns: Sequence[str] | None
     for c in columns:
         counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("count"))
         top = counts.orderBy(F.col("count").desc(), F.col(c).asc()).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col(c).asc())))
+        ranked = _ranked_top(top, [-F.col("count"), F.col(c)], [c, "count"])
         frames.append(
             ranked.select(
                 F.lit(c).alias("column"),
@@ -430,7 +444,7 @@ def profile_word_counts(df: DataFrame, k: int = 10, columns: Sequence[str] | Non
         words = df.select(F.explode(F.split(F.col(c), r"\s+")).alias("word")).where(F.col("word") != "")
         counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc())))
+        ranked = _ranked_top(top, [-F.col("count"), F.col("word")], ["word", "count"])
         frames.append(
             ranked.select(F.lit(c).alias("column"), F.col("rank").cast("int"), "word", F.col("count").cast("bigint"))
         )
@@ -511,10 +525,10 @@ def profile_sample(df: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame
     keyed = df.select(*keys)
     asc = [F.col(c).asc() for c in keys]
     desc = [F.col(c).desc() for c in keys]
-    head = keyed.orderBy(*asc).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*asc)))
-    tail = keyed.orderBy(*desc).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*desc)))
-    return head.select(F.lit("head").alias("end"), F.col("position").cast("int"), *keys).unionByName(
-        tail.select(F.lit("tail").alias("end"), F.col("position").cast("int"), *keys)
+    head = _ranked_top(keyed.orderBy(*asc).limit(k), [F.col(c) for c in keys], list(keys))
+    tail = _ranked_top(keyed.orderBy(*desc).limit(k), [-F.col(c) for c in keys], list(keys))
+    return head.select(F.lit("head").alias("end"), F.col("rank").alias("position"), *keys).unionByName(
+        tail.select(F.lit("tail").alias("end"), F.col("rank").alias("position"), *keys)
     )
 
 
