@@ -751,7 +751,9 @@ def cramers_v(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             )
         )
     ).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    table = cells.groupBy("column_a", "column_b", "va", "vb").agg(F.count(F.lit(1)).alias("o"))
+    # The contingency table is read by four aggregates and three joins:
+    # checkpoint it once instead of re-expanding every row per use.
+    table = materialize(cells.groupBy("column_a", "column_b", "va", "vb").agg(F.count(F.lit(1)).alias("o")))
     rows = table.groupBy("column_a", "column_b", "va").agg(F.sum("o").alias("ra"))
     cols = table.groupBy("column_a", "column_b", "vb").agg(F.sum("o").alias("cb"))
     sizes = table.groupBy("column_a", "column_b").agg(F.sum("o").alias("n"))

@@ -333,3 +333,23 @@ def test_weekday_mean_forecast_matches_brute_force(spark):
         same = window[(window["k"] == k) & (window["d"].map(lambda x: x.weekday()) == day.weekday())]
         assert value == pytest.approx(same["v"].sum() / 4.0)
         assert end < day <= end + dt.timedelta(days=14)
+
+
+def test_cramers_v_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    a = [str(x) for x in rng.integers(0, 4, 120)]
+    b = [("y" if int(x) % 2 else "n") if i % 3 else str(int(x) % 3) for i, x in enumerate(a)]
+    c = [bool(x) for x in rng.integers(0, 2, 120)]
+    rows = list(zip(a, b, c)) + [(None, "n", True), ("1", None, False)]
+    df = spark.createDataFrame(rows, "a string, b string, c boolean")
+    got = {(r["column_a"], r["column_b"]): (r["n"], r["value"]) for r in P.cramers_v(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["a", "b", "c"])
+    for x, y in [("a", "b"), ("a", "c"), ("b", "c")]:
+        sub = pdf[[x, y]].dropna()
+        table = pd.crosstab(sub[x].astype(str), sub[y].astype(str)).to_numpy(dtype=float)
+        n = table.sum()
+        expected = np.outer(table.sum(1), table.sum(0)) / n
+        chi2 = ((table - expected) ** 2 / expected).sum()
+        v = math.sqrt(chi2 / (n * (min(table.shape) - 1)))
+        assert got[(x, y)][0] == len(sub)
+        assert got[(x, y)][1] == pytest.approx(v, abs=1e-9)
