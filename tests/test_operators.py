@@ -353,3 +353,44 @@ def test_cramers_v_matches_brute_force(spark):
         v = math.sqrt(chi2 / (n * (min(table.shape) - 1)))
         assert got[(x, y)][0] == len(sub)
         assert got[(x, y)][1] == pytest.approx(v, abs=1e-9)
+
+
+def test_orphans_and_duplicate_keys_match_brute_force(spark, data_dir):
+    from curatio.plans import reports
+
+    tables = reports.curated_tables(spark, os.path.join(data_dir, "odd"), "2027-01-01 00:00:00")
+    pd_tables = {k: v.toPandas() for k, v in tables.items()}
+    products = set(pd_tables["products"]["ProductId"])
+    countries = set(pd_tables["countries"]["Country"])
+    cust_country = pd_tables["customers"].groupby("CustomerId")["Country"].apply(set).to_dict()
+    order_customers = pd_tables["orders"].groupby("OrderId")["CustomerId"].apply(set).to_dict()
+    expected = {}
+    for s in pd_tables["sales"].itertuples():
+        missing = []
+        if s.ProductId not in products:
+            missing.append("product")
+        if s.OrderId not in order_customers:
+            missing.append("order")
+        else:
+            found = [c for c in order_customers[s.OrderId] if c in cust_country]
+            if not found:
+                missing.append("customer")
+            elif not any(cc in countries for c in found for cc in cust_country[c]):
+                missing.append("country")
+        if missing:
+            expected[(s.SaleId, s.OrderId, s.ProductId, s.Quantity)] = missing
+    got = {
+        (r["SaleId"], r["OrderId"], r["ProductId"], r["Quantity"]): list(r["missing"])
+        for r in reports.orphan_sales(tables).collect()
+    }
+    assert got == expected and got
+
+    dup = {(r["table"], r["column"], r["value"]): r["rows"] for r in reports.duplicate_key_report(tables).collect()}
+    keys = [("sales", "SaleId"), ("orders", "OrderId"), ("customers", "CustomerId"), ("products", "ProductId"),
+            ("products", "Name"), ("countries", "Country")]
+    brute = {}
+    for table, column in keys:
+        counts = pd_tables[table][column].dropna().astype(str).value_counts()
+        for value, n in counts[counts > 1].items():
+            brute[(table, column, value)] = int(n)
+    assert dup == brute
