@@ -394,3 +394,42 @@ def test_orphans_and_duplicate_keys_match_brute_force(spark, data_dir):
         for value, n in counts[counts > 1].items():
             brute[(table, column, value)] = int(n)
     assert dup == brute
+
+
+def test_arrival_reports_match_brute_force(spark, data_dir):
+    from curatio.plans import arrivals
+    from curatio.plans.feeds import parse_feed, read_feed
+
+    root = os.path.join(data_dir, "odd")
+    sales = parse_feed(read_feed(spark, root, "sale_feed"), "sale_feed")
+    orders = parse_feed(read_feed(spark, root, "order_feed"), "order_feed")
+    vs = sales.where("valid").select("record.SaleId", "record.OrderId", "landed_at").toPandas()
+    vo = orders.where("valid").select("line_id", "record.OrderId", "record.Date", "landed_at").toPandas()
+
+    first_sale = vs.groupby(["SaleId", "OrderId"])["landed_at"].min()
+    first_order = vo.groupby("OrderId")["landed_at"].min().to_dict()
+    expected = {}
+    for (sale, order), landed in first_sale.items():
+        o = first_order.get(order)
+        if o is None or o > landed:
+            expected[(sale, order)] = None if o is None else int((o - landed) // pd.Timedelta(hours=1))
+    got = {(r["SaleId"], r["OrderId"]): r["wait_hours"] for r in arrivals.sales_awaiting_order(sales, orders).collect()}
+    assert got == expected
+
+    def order_date(text):
+        t = (text or "").strip()
+        head, rest = t[:10], t[10:11]
+        if len(head) == 10 and head[4] == "-" and head[7] == "-" and (len(t) == 10 or rest in (" ", "T")):
+            try:
+                return dt.date.fromisoformat(head)
+            except ValueError:
+                return None
+        return None
+
+    late = {}
+    for r in vo.itertuples():
+        d = order_date(r.Date)
+        if d is not None and (r.landed_at.date() - d).days > 7:
+            late[r.line_id] = (d, (r.landed_at.date() - d).days)
+    got_late = {r["line_id"]: (r["order_date"], r["lag_days"]) for r in arrivals.late_order_lines(orders).collect()}
+    assert got_late == late and late
