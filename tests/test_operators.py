@@ -433,3 +433,18 @@ def test_arrival_reports_match_brute_force(spark, data_dir):
             late[r.line_id] = (d, (r.landed_at.date() - d).days)
     got_late = {r["line_id"]: (r["order_date"], r["lag_days"]) for r in arrivals.late_order_lines(orders).collect()}
     assert got_late == late and late
+
+
+def test_latest_customer_state_matches_brute_force(spark, data_dir):
+    from curatio.operators.state import latest_by_key
+    from curatio.plans.feeds import parse_feed, read_feed
+
+    parsed = parse_feed(read_feed(spark, os.path.join(data_dir, "odd"), "customer_feed"), "customer_feed")
+    versions = parsed.where("valid").select("record.*", "landed_at", "line_id")
+    pdf = versions.toPandas().sort_values(["CustomerId", "landed_at", "line_id"])
+    expected = {r.CustomerId: (r.Address, r.Active, r.landed_at) for r in pdf.groupby("CustomerId").tail(1).itertuples()}
+    got = {
+        r["CustomerId"]: (r["Address"], r["Active"], r["landed_at"])
+        for r in latest_by_key(versions, "CustomerId", ["landed_at", "line_id"]).collect()
+    }
+    assert got == expected and len(got) > 0
