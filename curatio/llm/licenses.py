@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 TEXTS = Path(__file__).parent / "license_texts"
 
-# Spellings that count as one when licence texts are compared: what sets them apart is left out.
+# Beginnings of words in spellings that count as one; what sets them apart is outside the group, and left out.
 VARIANTS = [
-    r"(licen)[cs](?=e)",  # licence, license
+    r"((?:sub)?licen)[cs](?=e)",  # licence, license
     r"(acknowledg)e(?=ment)",
     r"(merchant)[ai](?=bility)",
     r"(favo|behavio)u(?=r)",
     r"(organi|recogni|authori)[sz](?=[ei])",
-    r"\b(non) (?=commercial|infringement)",  # non-commercial, noncommercial
-    r"\b(http)s\b",
-    r"\bv(?=\d)",  # v2, 2
-    r"\b(?:licen[cs]ed|released|distributed|available) (?=under )",
+    r"(non) (?=commercial|infringement)",  # non-commercial, noncommercial
+    r"(http)s(?= )",
+    r"()v(?=\d)",  # v2, 2
 ]
+NOTICE_VERBS = r"(?:licen[cs]ed|released|distributed|available) (?=under )"
 # Notice lines that name a licence; each goes by the names that follow its identifier.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
@@ -50,6 +50,7 @@ NOTICES = ["Licensed under {}", "Licensed under the {}", "This work is licensed
 
 # Every text worth a lookup as a single line has one of these words.
 NOTICE_WORDS = r"(?i)licen[cs]e|permission|permitted|public domain|warranty"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB\xBF\u2000-\u206F\u3000-\u303F]+"
 COPYRIGHT_LINE = r"(?m)^[^\w\n©]*(?:copyright\b|©|\(c\)\s|c\)\s|all rights reserved).*$"
 
 
@@ -63,9 +64,11 @@ def known_texts() -> list[tuple[str, str]]:
 
 def canonical(text: Column) -> Column:
     """``text`` without copyright lines, case, punctuation and what sets equivalent spellings apart."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " ")
-    kept = "".join(f"${i + 1}" for i in range(sum("(" in v.replace("(?", "") for v in VARIANTS)))
-    return F.trim(F.regexp_replace(words, "|".join(VARIANTS), kept))
+    words = F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), SEPARATORS)
+    # One space before all alternatives: the search looks closer only where a word begins.
+    variants = f" (?:{'|'.join([NOTICE_VERBS, *VARIANTS])})"
+    kept = "".join(f"${i + 1}" for i in range(len(VARIANTS)))
+    return F.trim(F.regexp_replace(F.concat(F.lit(" "), F.array_join(words, " ")), variants, f" {kept}"))
 
 
 def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
