@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.llm.decontamination import contamination
+from curatio.llm.embedding_links import link_embeddings
 from curatio.llm.language_id import identify_languages, learn_languages
 from curatio.llm.licenses import scan_licenses
 from curatio.llm.mixing import mix_sources
+from curatio.llm.near_duplicates import near_duplicate_classes
 from curatio.llm.sharding import shuffle_into_shards
 from curatio.llm.token_files import read_token_files, token_digests, write_token_files
 from curatio.llm.toxicity import learn_toxicity, score_toxicity
@@ -31,6 +33,11 @@ def _fold_of(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, and which one stands for it."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
 def sharded_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Where a global shuffle puts each document among 8 shards of equal row counts."""
     sharded = shuffle_into_shards(_table(spark, folder, "documents"), shards=8)
@@ -90,6 +97,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links among all embeddings of one label with a cosine of 0.93 or more, and their components."""
+    return link_embeddings(_table(spark, folder, "embeddings"))
+
+
 def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, read them back and return each document's place and digest.
 
