@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 800_000
+# Byte-level tokenizers write each byte as a printable character: its own, or the next one from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 _words: dict[str, dict[str, list[int]]] = {}
 
 
@@ -86,7 +91,7 @@ def _encoder(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
                 for x in ids:
                     x.append(end_id)
                 ends = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter((i for x in ids for i in x), np.int32, ends[-1])
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
                 if part != rows["part"][0].as_py():
                     part, offset = rows["part"][0].as_py(), 0
                 yield pa.record_batch(
@@ -119,15 +124,55 @@ def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
     plain = lambda texts: [x.ids for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
     if plain(["a b"])[0] != sum(plain(["a", "b"]), []) or plain([" \n a"]) != plain(["a"]):
         return plain
-    known = _words.setdefault(tokenizer, {})
+    words = _words.setdefault(tokenizer, {})
+    encode_words = _word_encoder(encoder, plain)
 
     def by_word(texts: list[str]) -> list[list[int]]:
-        if len(known) > WORDS_KEPT:
-            known.clear()
+        if len(words) > WORDS_KEPT:
+            words.clear()
         # str.split takes these four control characters for white space, tokenizers don't.
         split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        known.update(zip(new, plain(new), strict=True))
-        return [[i for word in words for i in known[word]] for words in split]
+        new = list({word for text in split for word in text if word not in words})
+        words.update(zip(new, encode_words(new), strict=True))
+        return [list(chain.from_iterable(map(words.__getitem__, text))) for text in split]
 
     return by_word
+
+
+def _word_encoder(encoder, plain: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """A function from words to ids that needs only the tokenizer's model for words in Latin letters.
+
+    That holds for tokenizers that ignore case, part a full stop or comma from the
+    word before it, and pass the bytes of the rest to the model, each as one character.
+    """
+    model = encoder.model
+    alone = lambda word: [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+    samples = ["a", "word", "unbelievable", "qzxjkv", "été", "größe", "señor", "ačžőß"]
+    stops = dict(zip([".", ",", ".,"], plain([".", ",", ".,"]), strict=True)) | {"": []}
+    simple = all(
+        plain([form + stop])[0] == alone(word) + ids
+        for word in samples
+        for form in (word, word.upper(), word.title())
+        for stop, ids in stops.items()
+    )
+    if not simple:
+        return plain
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found: list[list[int] | None] = []
+        seen: dict[str, list[int]] = {}
+        for word in words:
+            core = word.rstrip(".,")
+            stop = stops.get(word[len(core) :])
+            core = core.lower()
+            if stop is None or not core.isalpha() or max(core) > "\u024f":
+                found.append(None)
+                continue
+            ids = seen.get(core)
+            if ids is None:
+                ids = seen[core] = alone(core)
+            found.append(ids + stop if stop else ids)
+        rest = iter(plain([word for word, ids in zip(words, found, strict=True) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
+    return encode
