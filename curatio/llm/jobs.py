@@ -18,6 +18,7 @@ from curatio.llm.language_id import identify_languages, learn_languages
 from curatio.llm.licenses import scan_licenses
 from curatio.llm.mixing import mix_sources
 from curatio.llm.near_duplicates import near_duplicate_classes
+from curatio.llm.repeated_text import remove_repeats
 from curatio.llm.sharding import shuffle_into_shards
 from curatio.llm.token_files import read_token_files, token_digests, write_token_files
 from curatio.llm.toxicity import learn_toxicity, score_toxicity
@@ -75,6 +76,17 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (total, run) -> total + run.end - run.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document are passages of benchmark items."""
     found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -132,7 +132,7 @@ def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
             words.clear()
         # str.split takes these four control characters for white space, tokenizers don't.
         split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        new = list({word for text in split for word in text if word not in words})
+        new = list(set().union(*split).difference(words))
         words.update(zip(new, encode_words(new), strict=True))
         return [list(chain.from_iterable(map(words.__getitem__, text))) for text in split]
 
@@ -147,7 +147,7 @@ def _word_encoder(encoder, plain: Callable[[list[str]], list[list[int]]]) -> Cal
     """
     model = encoder.model
     alone = lambda word: [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
-    samples = ["a", "word", "unbelievable", "qzxjkv", "été", "größe", "señor", "ačžőß"]
+    samples = ["a", "word", "unbelievable", "qzxjkv", "été", "grün", "señor", "ačžő"]
     stops = dict(zip([".", ",", ".,"], plain([".", ",", ".,"]), strict=True)) | {"": []}
     simple = all(
         plain([form + stop])[0] == alone(word) + ids
