@@ -27,7 +27,7 @@ def shuffle_into_shards(
     and ``text``, which may be null. The order depends on the seed and the rows
     alone, not on how they are partitioned. Repeated rows each keep a place of
     their own; columns named ``shard`` or ``slot`` are replaced; an empty table
-    gives an empty one.
+    gives an empty one. ``docs`` is read three times and must give the same rows each time.
     """
     docs = docs.drop("shard", "slot")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
