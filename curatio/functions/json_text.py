@@ -30,6 +30,9 @@ STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# What may follow the object on a line, besides one comma.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # Characters that key normalisation treats as word separators.
 KEY_SEPARATORS = " .()$%"
 
@@ -42,7 +45,8 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def clean_line(line: Column) -> Column:
     """Strip trailing white space, then one trailing comma, then white space."""
-    return F.regexp_replace(line, r"\s*,?\s*$", "")
+    stripped = F.rtrim(line, F.lit(WHITE_SPACE))
+    return F.rtrim(F.regexp_replace(stripped, r",\z", ""), F.lit(WHITE_SPACE))
 
 
 def parse_object(clean: Column) -> Column:
@@ -60,10 +64,13 @@ def nothing_after_object(clean: Column) -> Column:
 
     ``from_json`` stops after the first value, so ``{"a":1} junk`` would pass
     it; wrapping the text as ``[text,0]`` and asking for two elements rejects
-    any trailing text.
+    any trailing text. Text that closes the array early, such as
+    ``{"a":1},5] junk``, has the same length with and without the second
+    element, so both lengths are checked.
     """
-    wrapped = F.concat(F.lit("["), clean, F.lit(",0]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(2), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), clean, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), clean, F.lit(",0]")))
+    return F.coalesce((alone == F.lit(1)) & (followed == F.lit(2)), F.lit(False))
 
 
 def line_status(clean: Column, parsed: Column) -> Column:

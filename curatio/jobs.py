@@ -23,6 +23,7 @@ from curatio.plans.pipeline import (
     curate_order_feed,
     curate_product_feed,
     curate_sale_feed,
+    folder_id,
     full_refresh,
     latest_products_snapshot,
     now_utc,
@@ -143,7 +144,7 @@ def curated_column_profile(spark: SparkSession, landing: str, run_ts=None) -> Da
 
 def heavy_hitter_products(spark: SparkSession, landing: str, run_ts=None, min_share: float = 0.01) -> DataFrame:
     """Products carrying at least ``min_share`` of curated sale rows."""
-    sales = _tables(spark, landing, run_ts)["sales"]
+    sales = feeds.curate_feed(spark, landing, "sale_feed", run_ts or now_utc())
     return P.heavy_hitters(sales, "ProductId", min_share)
 
 
@@ -178,10 +179,10 @@ def customer_versions(parsed_customers: DataFrame) -> DataFrame:
 def customer_latest_state(spark: SparkSession, landing: str) -> DataFrame:
     """Merge valid customer lines into the stored customer state and return it.
 
-    The state is a snapshot table under the zone root; each merge writes a
+    Each landing folder has a state of its own, a snapshot table under the zone root; each merge writes a
     new snapshot, so a failed merge leaves the previous state readable.
     """
-    root = f"{zone_root(spark)}/state"
+    root = f"{zone_root(spark)}/state/{folder_id(landing)}"
     versions = customer_versions(parse_feed(read_feed(spark, landing, "customer_feed"), "customer_feed"))
     try:
         state = read_latest_snapshot(spark, root, "customers")

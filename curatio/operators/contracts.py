@@ -42,11 +42,14 @@ _SPARK_TYPES = {
     LAX_FLOAT: T.DoubleType(),
 }
 
+# Nothing follows, not even a line break, which "$" would allow. The patterns
+# become SQL text, so they have no backslashes.
+_END = "(?!.|[^.])"
 # A string that a lax integer field accepts: optional sign, then digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = "^[+-]?[0-9]+" + _END
 # A string that a lax float field accepts: optional sign, digits with an
 # optional decimal point, optional exponent. A decimal comma is not accepted.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + _END
 _LONG_LIMIT = 9.223372036854775807e18
 
 

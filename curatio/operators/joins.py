@@ -1,54 +1,12 @@
-"""Joins: left equi-joins along a snowflake, and size-checked broadcasts.
+"""Left equi-joins along a snowflake.
 
-A dimension is broadcast only after its row count has been measured and its
-estimated size is under the session's broadcast threshold; otherwise the
-join is left to the planner (sort-merge, with AQE skew splitting).
+No join is forced to broadcast: Spark does so by the sizes that it measures as
+the query runs, and splits skewed keys of the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def broadcast_limit_bytes(df: DataFrame) -> int:
-    """The session's broadcast threshold in bytes (10 MB when unset or off)."""
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        value = int(str(raw).lower().replace("b", "")) if raw is not None else DEFAULT_BROADCAST_BYTES
-    except ValueError:
-        value = DEFAULT_BROADCAST_BYTES
-    return value if value > 0 else DEFAULT_BROADCAST_BYTES
-
-
-# Bytes per value assumed when sizing a broadcast (strings as Spark's default
-# estimate of 20 bytes).
-_TYPE_BYTES = {"long": 8, "double": 8, "integer": 4, "boolean": 1, "string": 20, "timestamp": 8,
-               "timestamp_ntz": 8, "date": 4, "short": 2, "byte": 1, "float": 4}
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Rough bytes per row from the schema."""
-    total = 8
-    for f in df.schema.fields:
-        name = f.dataType.typeName()
-        total += 16 if name == "decimal" else _TYPE_BYTES.get(name, 32)
-    return total
-
-
-def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, int]:
-    """(df or broadcast(df), row count). Broadcasts only when measured small.
-
-    Counting runs one job over ``df``; use it for dimensions, whose scan is
-    cheap next to the fact table it joins.
-    """
-    rows = df.count()
-    limit = broadcast_limit_bytes(df) if max_bytes is None else max_bytes
-    if rows * estimated_row_bytes(df) <= limit:
-        return F.broadcast(df), rows
-    return df, rows
 
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -58,11 +16,3 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     left row.
     """
     return left.join(right, left[left_key] == right[right_key], "left").drop(right[right_key])
-
-
-def snowflake_left_join(fact: DataFrame, steps: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Chain of left joins: each step is (dimension, left key, right key)."""
-    out = fact
-    for dim, left_key, right_key in steps:
-        out = left_join(out, dim, left_key, right_key)
-    return out

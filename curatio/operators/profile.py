@@ -766,7 +766,7 @@ def cramers_v(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         .join(sizes, ["column_a", "column_b"])
     )
     chi = full.groupBy("column_a", "column_b", "n").agg(
-        F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("ra") * F.col("cb"))).alias("_s")
+        F.sum(F.col("o").cast("double") / F.col("ra") * F.col("o") / F.col("cb") * F.col("n")).alias("_s")
     ).withColumn("chi2", F.col("_s") - F.col("n"))
     stats = chi.join(shape, ["column_a", "column_b"])
     k = F.least("r", "c") - 1

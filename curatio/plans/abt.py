@@ -3,11 +3,9 @@ order, buyer and buyer's country, with four share and ratio features.
 
 Plan shape. The order branch (orders -> customers -> countries) is joined
 first: it is several times narrower than the sales fact, so the wide fact is
-shuffled once, on OrderId, instead of once per dimension. Products and
-countries are broadcast only after their size has been measured. Country
-totals are a partial aggregate over the joined rows; they are bounded by the
-number of countries, so when countries were small enough to broadcast the
-totals are broadcast back too. Grand and main-currency totals are scalar
+shuffled once, on OrderId, instead of once per dimension. Small
+dimensions are broadcast if Spark finds them small as the query runs. Country
+totals are a partial aggregate over the joined rows. Grand and main-currency totals are scalar
 subqueries over the totals.
 """
 
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curatio.functions.numeric import ratio
 from curatio.operators.features import grand_and_subset_total, group_totals, pair_group_totals
-from curatio.operators.joins import checked_broadcast, left_join
+from curatio.operators.joins import left_join
 from curatio.operators.model import prefix_columns, rename_columns
 from curatio.plans import retail
 
@@ -27,23 +25,15 @@ TOTAL = "TotalSaleQuantityPerCountry"
 
 def join_snowflake(
     sales: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame, countries: DataFrame
-) -> tuple[DataFrame, bool]:
-    """Prefixed, left-joined rows of the five curated tables.
-
-    Returns the joined frame and whether the countries dimension was small
-    enough to broadcast (which bounds the country totals too).
-    """
+) -> DataFrame:
+    """Prefixed, left-joined rows of the five curated tables."""
     s = rename_columns(prefix_columns(sales, "Sale"), retail.ABT_RENAMES)
     p = prefix_columns(products, "Product")
     o = prefix_columns(orders, "Order")
     c = prefix_columns(customers, "Customer")
     k = prefix_columns(countries, "Country")
-    k_side, _ = checked_broadcast(k)
-    p_side, _ = checked_broadcast(p)
-    countries_small = k_side is not k
-    order_side = left_join(left_join(o, c, "OrderCustomerId", "CustomerCustomerId"), k_side, "CustomerCountry", "CountryCountry")
-    joined = left_join(left_join(s, p_side, "SaleProductId", "ProductProductId"), order_side, "SaleOrderId", "OrderOrderId")
-    return joined, countries_small
+    order_side = left_join(left_join(o, c, "OrderCustomerId", "CustomerCustomerId"), k, "CustomerCountry", "CountryCountry")
+    return left_join(left_join(s, p, "SaleProductId", "ProductProductId"), order_side, "SaleOrderId", "OrderOrderId")
 
 
 def country_totals(joined: DataFrame) -> DataFrame:
@@ -51,12 +41,12 @@ def country_totals(joined: DataFrame) -> DataFrame:
     return group_totals(joined, ["CountryName", "CountryCurrency"], "SaleQuantity", total=TOTAL, rows="sales")
 
 
-def add_share_features(joined: DataFrame, totals_small: bool, scale: int = 6, main_currencies=None) -> DataFrame:
+def add_share_features(joined: DataFrame, scale: int = 6, main_currencies=None) -> DataFrame:
     """The four features, then the 38 ABT columns in order."""
     main = retail.MAIN_CURRENCIES if main_currencies is None else main_currencies
     totals = country_totals(joined)
     overall = grand_and_subset_total(totals, TOTAL, "CountryCurrency", main)
-    paired = pair_group_totals(joined, totals, "CountryName", TOTAL, small=totals_small)
+    paired = pair_group_totals(joined, totals, "CountryName", TOTAL)
     q = F.col("SaleQuantity")
     with_features = paired.select(
         "*",
@@ -78,8 +68,8 @@ def analytics_base_table(
     main_currencies=None,
 ) -> DataFrame:
     """Build the 38-column ABT from the five curated tables."""
-    joined, small = join_snowflake(sales, products, orders, customers, countries)
-    return add_share_features(joined, small, scale, main_currencies)
+    joined = join_snowflake(sales, products, orders, customers, countries)
+    return add_share_features(joined, scale, main_currencies)
 
 
 def country_currency_totals(joined: DataFrame, main_currencies=None, scale: int = 6) -> DataFrame:

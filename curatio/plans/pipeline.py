@@ -7,7 +7,7 @@ A feed run
      folder, so that what is checked is exactly what gets written and a lost
      executor never forces a re-parse,
   4. runs the table's expectation suite and stores the check rows,
-  5. publishes a new snapshot only if every check passed,
+  5. publishes a new snapshot only if every check passed and any row is valid,
   6. writes per-column profile metrics beside it.
 
 The full refresh runs the five feeds, reads each published table back from
@@ -25,6 +25,7 @@ directory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import os
 from dataclasses import dataclass, field
@@ -101,7 +102,7 @@ class FeedRun:
 
     @property
     def passed(self) -> bool:
-        return not self.failed
+        return not self.failed and self.snapshot is not None
 
 
 def store_checks(checks: DataFrame, zones: Zones, run_id: str, run_ts) -> str:
@@ -131,6 +132,7 @@ def run_feed(
     zones: Zones,
     run_id: str,
     raise_on_failure: bool = False,
+    allow_empty: bool = False,
 ) -> FeedRun:
     """Quarantine, curate, gate, publish and profile one landed feed."""
     spec = retail.FEEDS[feed]
@@ -144,7 +146,9 @@ def run_feed(
     checks, failed = _evaluate(spark, curated, retail.SUITES[spec.table])
     store_checks(checks, zones, f"{run_id}-{spec.table}", run_ts)
     snapshot = None
-    if failed:
+    if curated.isEmpty() and not allow_empty:
+        log.warning("%s has no valid row; nothing is published", feed)
+    elif failed:
         log.warning("%s", QualityGateError(spec.table, failed))
     else:
         snapshot = write_snapshot(curated, zones.curated, spec.table, run_id)
@@ -236,19 +240,24 @@ def full_refresh(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     return run_full_refresh(spark, landing, run_ts, Zones(zone_root(spark))).abt
 
 
+def folder_id(landing: str) -> str:
+    """A short name for what is kept of one landing folder, apart from that of others."""
+    return hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+
+
 def publish_products_snapshot(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     """Publish curated products as a new snapshot and return the rows read back."""
     from curatio.plans.feeds import curate_feed
 
     run_ts = run_ts or now_utc()
-    root = Zones(zone_root(spark)).curated
+    root = f"{zone_root(spark)}/catalogue/{folder_id(landing)}"
     path = write_snapshot(curate_feed(spark, landing, "product_feed", run_ts), root, "products")
     return spark.read.parquet(path)
 
 
 def latest_products_snapshot(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     """The newest complete products snapshot, publishing one first if none exists."""
-    root = Zones(zone_root(spark)).curated
+    root = f"{zone_root(spark)}/catalogue/{folder_id(landing)}"
     try:
         return read_latest_snapshot(spark, root, "products")
     except SnapshotNotFound:

@@ -131,7 +131,7 @@ def orphan_sales(tables: dict[str, DataFrame]) -> DataFrame:
 
 def country_currency_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Quantity per buyer country and currency over the joined rows."""
-    joined, _ = abt_plan.join_snowflake(
+    joined = abt_plan.join_snowflake(
         tables["sales"], tables["products"], tables["orders"], tables["customers"], tables["countries"]
     )
     return abt_plan.country_currency_totals(joined)

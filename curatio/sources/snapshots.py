@@ -109,8 +109,11 @@ def write_quarantine_csv(rejected: DataFrame, folder: str) -> str:
 
     Writes the (possibly empty) set of rejected lines to a new folder; an
     existing folder is never overwritten. Quotes inside values are doubled
-    (standard CSV), so read it back with ``escape='"'``.
+    (standard CSV) and white space is kept, so read it back with
+    ``escape='"'``, ``multiLine`` and both ``ignore...WhiteSpace`` options off.
     """
     out = rejected.withColumn("reasons", F.array_join("reasons", ";"))
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(folder)
+    out.write.mode("errorifexists").option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(folder)
     return folder
