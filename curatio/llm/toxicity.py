@@ -19,8 +19,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curatio.llm.sampling import bounded_sample
+from curatio.llm.sampling import SAMPLE_ROWS, bounded_sample
 
 # Letters of other scripts, by the Latin letter that they look like.
 HOMOGLYPHS = {
@@ -195,7 +196,10 @@ def _scaled(model: ToxicityModel, texts: list[tuple[str, int]]) -> ToxicityModel
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` marks (``doc_id, toxic``)."""
-    marked = docs.select("doc_id", "text").join(labels.select("doc_id", labels["toxic"].alias("label")), "doc_id")
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
+    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
+    drawn = known.where(F.shiftrightunsigned(F.xxhash64(F.lit(2), "doc_id"), 11) * 2.0**-53 < share)
+    marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # about SAMPLE_ROWS rows at most
     return fit_toxicity(bounded_sample(marked))
 
 
@@ -205,8 +209,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts are scored as texts without a match. Every row is kept;
     a column named ``toxicity`` is replaced.
     """
-    from pyspark.sql import functions as F
-
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = model.matcher()
