@@ -2,9 +2,11 @@
 
 A fast pseudo-random rotation (sign flips and Hadamard transforms) turns each
 vector; its hash is the axis nearest to it, so that vectors of a small angle often
-get one hash. Each table joins two such hashes, and a vector goes to several
-buckets of a table: those of its nearest and second nearest axes. All pairs that
-share a bucket are compared by cosine, in blocks of a bounded number of vectors.
+get one hash. Each table joins three such hashes, and a vector goes to several
+buckets of a table: that of its nearest axes, and those with one of them replaced
+by the second nearest. Only bucket numbers are dealt at first. Vectors follow into
+buckets that several share, where all pairs are compared by cosine, in blocks of a
+bounded number of vectors.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 from curatio.llm.blocks import runs
 from curatio.llm.components import connected_components
+from curatio.llm.shingles import mixed
 from curatio.llm.storage import stored
 
 LEAST_COSINE = 0.93
-TABLES, PROBES = 4, 2
-BLOCK = 256
+#: At a cosine of 0.93 two vectors of 64 numbers meet with a probability of 0.96, at 0.95 of 0.99.
+TABLES, PARTS = 4, 3
+BLOCK = 1024
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -43,18 +47,21 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return turned
 
 
-def buckets(vectors: np.ndarray) -> np.ndarray:
-    """The buckets of each vector, ``PROBES`` squared for each table, as numbers unique among tables."""
+def buckets(vectors: np.ndarray, space: int) -> np.ndarray:
+    """The numbers of each vector's buckets, ``PARTS`` + 1 for each table; each ``space`` has buckets of its own."""
     found = []
     for table in range(TABLES):
         axes = []
-        for part in range(2):
-            turned = rotate(vectors, 2 * table + part)
-            nearest = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :PROBES]
+        for part in range(PARTS):
+            turned = rotate(vectors, PARTS * table + part)
+            nearest = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :2]
             axes.append(2 * nearest + (np.take_along_axis(turned, nearest, axis=1) < 0))
-        width = 2 * turned.shape[1]
-        found.append((table * width + axes[0][:, :, None]) * width + axes[1][:, None, :])
-    return np.concatenate([x.reshape(len(vectors), -1) for x in found], axis=1).astype(np.int64)
+        for second in range(PARTS + 1):  # the last one has the nearest axis in every part
+            number = np.full(len(vectors), table)
+            for part in range(PARTS):
+                number = number * 2 * turned.shape[1] + axes[part][:, int(part == second)]
+            found.append(number)
+    return mixed(mixed(np.stack(found, axis=1).view(np.uint64)) ^ np.int64(space).view(np.uint64)).view(np.int64)
 
 
 def link_embeddings(embeddings: DataFrame) -> DataFrame:
@@ -63,38 +70,38 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
     Vectors of one label are linked if their cosine is 0.93 or more in double
     precision. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the least ``vec_id`` reachable by links, and ``kept`` marks
-    the vector of that id. A vector without label, or that is null, zero, or has
-    null or non-finite components, has no links. ``vec_id`` must be unique.
+    the vector of that id. A vector without id or label, or that is null, zero, or
+    has null or non-finite components, has no links. ``vec_id`` should be unique;
+    a repeated row counts as one more vector.
     """
     sound = (
-        F.col("label").isNotNull()
+        F.col("vec_id").isNotNull()
+        & F.col("label").isNotNull()
         & F.col("embedding").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
     usable = embeddings.where(sound).select("vec_id", "label", "embedding")
-    # Equal vectors are one node, however many there are.
-    nodes = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    space = F.xxhash64("label", F.size("embedding"))
-    dealt = stored(
-        nodes.select(space.alias("space"), "node", "copies", "embedding").mapInArrow(
-            _deal, "space long, bucket long, node long, copies long, embedding array<double>"
-        )
-    )
-    sizes = dealt.groupBy("space", "bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    mine = F.pmod(F.xxhash64("node", "bucket"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # Equal vectors of a label are one node, however many there are; 128 bits tell them apart.
+    digest = [F.xxhash64(F.lit(i), "label", "embedding").alias(name) for i, name in enumerate(("high", "low"))]
+    rows = stored(usable.select("vec_id", *digest))
+    nodes = stored(rows.groupBy("high", "low").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    vectors = usable.select(F.col("vec_id").alias("node"), F.xxhash64("label", F.size("embedding")).alias("space"), "embedding")
+    dealt = stored(vectors.mapInArrow(_deal, "node long, buckets array<long>").join(nodes.select("node", "copies"), "node"))
+    each = dealt.select("node", "copies", F.explode("buckets").alias("bucket"))
+    sizes = each.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     met = (
-        dealt.join(sizes, ["space", "bucket"])
-        .withColumn("blocks", blocks)
-        .withColumn("mine", mine)
-        .withColumn("other", other)
+        each.join(sizes, "bucket")
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+        .withColumn("mine", F.pmod(F.xxhash64("node", "bucket"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("block", F.least("mine", "other") * F.col("blocks") + F.greatest("mine", "other"))
-        .select("space", "bucket", "block", "mine", "node", "copies", "embedding")
+        .select("bucket", "block", "mine", "node", "copies")
     )
     found = stored(
-        met.repartition("space", "bucket", "block")
+        stored(met)
+        .join(vectors, "node")
+        .repartition("space", "bucket", "block")
         .sortWithinPartitions("space", "bucket", "block")
         .mapInArrow(_compare, "node long, links long, least long")
     )
@@ -104,13 +111,13 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
         nodes.join(totals, "node", "left")
         .join(groups, "node", "left")
         .select(
-            "label",
-            "embedding",
+            "high",
+            "low",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    linked = usable.join(results, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    linked = rows.join(results, ["high", "low"]).select("vec_id", "n_links", "component_id")
     alone = embeddings.where(~F.coalesce(sound, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -124,21 +131,13 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = np.diff(batch["embedding"].offsets.to_numpy())
-        for width in np.unique(lengths):
-            rows = batch.take(pa.array(np.flatnonzero(lengths == width)))
-            numbers = buckets(_vectors(rows["embedding"]))
-            each = pa.array(np.repeat(np.arange(len(numbers)), numbers.shape[1]))
-            yield pa.record_batch(
-                [
-                    rows["space"].take(each),
-                    pa.array(numbers.ravel()),
-                    rows["node"].take(each),
-                    rows["copies"].take(each),
-                    rows["embedding"].cast(pa.list_(pa.float64())).take(each),
-                ],
-                names=["space", "bucket", "node", "copies", "embedding"],
-            )
+        spaces = batch["space"].to_numpy()
+        for space in np.unique(spaces):  # vectors of one label and length
+            rows = batch.take(pa.array(np.flatnonzero(spaces == space)))
+            numbers = buckets(_vectors(rows["embedding"]), space)
+            limits = np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]
+            dealt = pa.ListArray.from_arrays(pa.array(limits), pa.array(numbers.ravel()))
+            yield pa.record_batch([rows["node"], dealt], names=["node", "buckets"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +146,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Two vectors can meet in several buckets; the link counts in the first of them.
     """
     for rows in runs(batches, ["space", "bucket", "block"]):
+        rows = rows.take(pa.array(np.unique(rows["node"].to_numpy(), return_index=True)[1]))  # repeated rows meet once
         if rows.num_rows < 2:
             continue
         vectors = _vectors(rows["embedding"])
@@ -160,7 +160,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(some):
             continue
         linked, node, copies = linked[np.ix_(some, some)], node[some], copies[some]
-        numbers = buckets(vectors[some])
+        numbers = buckets(vectors[some], rows["space"][0].as_py())
         here = rows["bucket"][0].as_py()
         earlier = np.zeros_like(linked)
         for column in numbers.T:
