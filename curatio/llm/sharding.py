@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from curatio.llm.storage import stored
+
+#: So many copies of a row are made where they were counted; further ones are dealt out in blocks of this size.
+BLOCK = 1000
+#: Up to so many digests of repeated rows are broadcast, to tell the rows that need counting from the others.
+BROADCAST_ROWS = 1_000_000
+
 
 def shuffle_into_shards(
     docs: DataFrame, shards: int = 8, seed: int = 1, bucket_bytes: int = 32 << 20
@@ -27,14 +34,15 @@ def shuffle_into_shards(
     and ``text``, which may be null. The order depends on the seed and the rows
     alone, not on how they are partitioned. Repeated rows each keep a place of
     their own; columns named ``shard`` or ``slot`` are replaced; an empty table
-    gives an empty one. ``docs`` is read three times and must give the same rows each time.
+    gives an empty one. ``docs`` is read several times and must give the same rows each time.
     """
     docs = docs.drop("shard", "slot")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(1, -(-size // bucket_bytes))
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(buckets))
+    keyed = _numbered(docs).select(
+        "row",
+        F.xxhash64(F.lit(seed), "digest", "number").alias("key"),
+        F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(buckets)).alias("bucket"),
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = keyed.groupBy("bucket").count().select(
@@ -55,6 +63,36 @@ def shuffle_into_shards(
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, its ``digest``, and a ``number`` that equal rows don't share.
+
+    Equal rows are counted, partly before they are sent anywhere, and made again
+    from their count. Past the first ``BLOCK`` of them, blocks of copies are dealt
+    to all tasks, so no task handles all copies of a frequent row. Rows that
+    occur once stay where they are, unless too many others do not.
+    """
+    hashable = [x.name for x in docs.schema if not any(t in x.dataType.simpleString() for t in ("map<", "variant"))]
+    digest = F.xxhash64(*hashable).alias("digest")
+    rows = docs.select(F.struct("*").alias("row"), digest)
+    repeated = stored(docs.groupBy(digest).count().where("count > 1").select("digest"))
+    few = repeated.count() <= BROADCAST_ROWS
+    several = rows.join(F.broadcast(repeated), "digest", "left_semi") if few else rows
+    counted = several.select("row.*").groupBy(*docs.columns).agg(F.count("*").alias("copies"))
+    counted = counted.select(F.struct(*docs.columns).alias("row"), digest, "copies")
+    first = counted.withColumn("number", F.explode(F.expr(f"sequence(0L, least(copies, {BLOCK}) - 1)")))
+    more = (
+        counted.where(F.col("copies") > BLOCK)
+        .withColumn("block", F.explode(F.expr(f"sequence(1L, (copies - 1) div {BLOCK})")))
+        .repartition("digest", "block")
+        .withColumn("number", F.explode(F.expr(f"sequence(block * {BLOCK}, least(copies, (block + 1) * {BLOCK}) - 1)")))
+    )
+    numbered = first.select("row", "digest", "number").unionAll(more.select("row", "digest", "number"))
+    if few:
+        once = rows.join(F.broadcast(repeated), "digest", "left_anti")
+        numbered = numbered.unionAll(once.select("row", "digest", F.lit(0).cast("long").alias("number")))
+    return numbered
+
+
 def _bucket_shuffler(shards: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     def shuffle(bucket: pa.Table) -> pa.Table:
         number, first = bucket["bucket"][0].as_py(), bucket["first"][0].as_py()
