@@ -19,7 +19,7 @@ from curatio.llm.licenses import scan_licenses
 from curatio.llm.mixing import mix_sources
 from curatio.llm.near_duplicates import near_duplicate_classes
 from curatio.llm.repeated_text import remove_repeats
-from curatio.llm.sharding import shuffle_into_shards
+from curatio.llm.sharding import shuffle_into_shards, write_shards
 from curatio.llm.token_files import read_token_files, token_digests, write_token_files
 from curatio.llm.toxicity import learn_toxicity, score_toxicity
 from curatio.sources.checkpoints import checkpoint_dir
@@ -40,8 +40,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Where a global shuffle puts each document among 8 shards of equal row counts."""
-    sharded = shuffle_into_shards(_table(spark, folder, "documents"), shards=8)
+    """Write the corpus as 8 globally shuffled shards of equal row counts, read them back and return each document's place."""
+    shuffled = shuffle_into_shards(_table(spark, folder, "documents"), shards=8)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    write_shards(shuffled, path)
+    sharded = spark.read.schema(shuffled.schema).parquet(path)
     text = F.coalesce("text", F.lit(""))
     return sharded.select(
         "doc_id",
