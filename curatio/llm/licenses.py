@@ -26,6 +26,7 @@ VARIANTS = [
     r"(http)s(?= )",
     r"()v(?=\d)",  # v2, 2
 ]
+TERMS_END = "END OF TERMS AND CONDITIONS"
 NOTICE_VERBS = r"(?:licen[cs]ed|released|distributed|available) (?=under )"
 # Notice lines that name a licence; each goes by the names that follow its identifier.
 NAMES = {
@@ -56,8 +57,10 @@ COPYRIGHT_LINE = r"(?m)^[^\w\n©]*(?:copyright\b|©|\(c\)\s|c\)\s|all rights res
 
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) of the full texts kept with the package, bare or under a title, and of notice lines."""
-    full = [(p.stem.removesuffix("-notice"), p.read_text()) for p in sorted(TEXTS.glob("*.txt"))]
-    titled = [(key, f"{name}\n{text}") for key, text in full for name in NAMES.get(key, [])]
+    full = [(p.stem.removesuffix("-notice"), p.read_text(encoding="utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
+    # Long texts have a title of their own; what follows their terms is advice that many copies leave out.
+    titled = [(key, f"{name}\n{text}") for key, text in full if len(text) < 5000 for name in NAMES.get(key, [])]
+    full += [(key, text[: text.index(TERMS_END) + len(TERMS_END)]) for key, text in full if TERMS_END in text]
     lines = [(key, line.format(name)) for key, names in NAMES.items() for name in names for line in NOTICES]
     return full + titled + lines
 
