@@ -24,11 +24,19 @@ from curatio.llm.shingles import mixed
 from curatio.llm.storage import stored
 
 LEAST_COSINE = 0.93
-#: At a cosine of 0.93 two vectors of 64 numbers meet with a probability of 0.96, at 0.95 of 0.99.
-TABLES, PARTS = 4, 3
+PARTS = 3
 BLOCK = 1024
 
 
+def tables(size: int) -> int:
+    """How many hash tables let two vectors of ``size`` numbers at a cosine of 0.93 meet with a probability of 0.96.
+
+    The more axes there are, the less often two vectors have the same nearest one:
+    each doubling of the width takes one table more.
+    """
+    return max(4, (size - 1).bit_length() - 2)
+
+
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Three rounds of random sign flips and a fast Hadamard transform; pads to a power of two."""
     rows, size = vectors.shape
@@ -50,7 +58,7 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
 def buckets(vectors: np.ndarray, space: int) -> np.ndarray:
     """The numbers of each vector's buckets, ``PARTS`` + 1 for each table; each ``space`` has buckets of its own."""
     found = []
-    for table in range(TABLES):
+    for table in range(tables(vectors.shape[1])):
         axes = []
         for part in range(PARTS):
             turned = rotate(vectors, PARTS * table + part)
