@@ -18,6 +18,7 @@ from curatio.llm.language_id import identify_languages, learn_languages
 from curatio.llm.licenses import scan_licenses
 from curatio.llm.mixing import mix_sources
 from curatio.llm.near_duplicates import near_duplicate_classes
+from curatio.llm.periodic_runs import find_runs
 from curatio.llm.repeated_text import remove_repeats
 from curatio.llm.sharding import shuffle_into_shards, write_shards
 from curatio.llm.token_files import read_token_files, token_digests, write_token_files
@@ -126,3 +127,25 @@ def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
     write_token_files(_table(spark, folder, "documents"), path, tokenizer, end_id=1)
     return token_digests(read_token_files(spark, path))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, its most repeated one, and digests of all runs and of the text without them."""
+    best = F.expr(
+        "aggregate(runs, get(runs, 0), (best, run) -> if(run.length * best.period > best.length * run.period, run, best))"
+    )
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return (
+        find_runs(docs)
+        .withColumn("best", best)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.start",
+            "best.length",
+            "best.period",
+            F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
