@@ -18,6 +18,7 @@ from curatio.llm.language_id import identify_languages, learn_languages
 from curatio.llm.licenses import scan_licenses
 from curatio.llm.mixing import mix_sources
 from curatio.llm.near_duplicates import near_duplicate_classes
+from curatio.llm.neighbours import nearest_neighbours
 from curatio.llm.periodic_runs import find_runs
 from curatio.llm.repeated_text import remove_repeats
 from curatio.llm.sharding import shuffle_into_shards, write_shards
@@ -118,6 +119,13 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return link_embeddings(_table(spark, folder, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    embeddings = _table(spark, folder, "embeddings")
+    asked = embeddings.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return nearest_neighbours(embeddings, asked)
+
+
 def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, read them back and return each document's place and digest.
 
