@@ -9,20 +9,20 @@ documents skips nearly all data while a full read splits by stripes.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORDS_KEPT = 800_000
+WORDS_KEPT = 500_000
 # Byte-level tokenizers write each byte as a printable character: its own, or the next one from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-_words: dict[str, dict[str, list[int]]] = {}
+_words: dict[str, dict[str, bytes]] = {}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
@@ -87,11 +87,9 @@ def _encoder(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = texts_to_ids(rows["text"].to_pylist())
-                for x in ids:
-                    x.append(end_id)
-                ends = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+                ids = [x + _packed([end_id]) for x in texts_to_ids(rows["text"].to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                flat = np.frombuffer(b"".join(ids), np.int32)
                 if part != rows["part"][0].as_py():
                     part, offset = rows["part"][0].as_py(), 0
                 yield pa.record_batch(
@@ -108,12 +106,17 @@ def _encoder(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     return encode
 
 
-def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function from texts to ids.
+def _packed(ids: list[int]) -> bytes:
+    """The ids as 32-bit integers; as bytes they take a fraction of a list's memory."""
+    return array("i", ids).tobytes()
+
+
+def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to packed ids.
 
     Where the tokenizer drops white space and splits at it, a text's ids are those
     of its words, and most words have been encoded before. Words are kept from
-    task to task, up to a limit of memory.
+    task to task, up to ``WORDS_KEPT``, or as many as a single text has.
     """
     import os
 
@@ -123,18 +126,22 @@ def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
     encoder = Tokenizer.from_str(tokenizer)
     plain = lambda texts: [x.ids for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
     if plain(["a b"])[0] != sum(plain(["a", "b"]), []) or plain([" \n a"]) != plain(["a"]):
-        return plain
+        return lambda texts: [_packed(ids) for ids in plain(texts)]
     words = _words.setdefault(tokenizer, {})
     encode_words = _word_encoder(encoder, plain)
 
-    def by_word(texts: list[str]) -> list[list[int]]:
-        if len(words) > WORDS_KEPT:
-            words.clear()
-        # str.split takes these four control characters for white space, tokenizers don't.
-        split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        new = list(set().union(*split).difference(words))
-        words.update(zip(new, encode_words(new), strict=True))
-        return [list(chain.from_iterable(map(words.__getitem__, text))) for text in split]
+    def by_word(texts: list[str]) -> list[bytes]:
+        found = []
+        for text in texts:
+            # str.split takes these four control characters for white space, tokenizers don't.
+            split = [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+            new = [word for word in set(split) if word not in words]
+            if len(words) + len(new) > WORDS_KEPT:
+                words.clear()
+                new = list(set(split))
+            words.update(zip(new, map(_packed, encode_words(new)), strict=True))
+            found.append(b"".join(map(words.__getitem__, split)))
+        return found
 
     return by_word
 
@@ -172,7 +179,8 @@ def _word_encoder(encoder, plain: Callable[[list[str]], list[list[int]]]) -> Cal
             if ids is None:
                 ids = seen[core] = alone(core)
             found.append(ids + stop if stop else ids)
-        rest = iter(plain([word for word, ids in zip(words, found, strict=True) if ids is None]))
+        rest = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        rest = iter(plain(rest) if rest else [])
         return [next(rest) if ids is None else ids for ids in found]
 
     return encode
