@@ -24,6 +24,7 @@ from curatio.sources.checkpoints import materialize
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 FLOATING = (T.DoubleType, T.FloatType)
+CORRELATIONS = "column_a string, column_b string, method string, n bigint, value double"
 QUANTILES = [("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
 
 
@@ -104,30 +105,41 @@ def profile_overview(df: DataFrame) -> DataFrame:
     )
 
 
+def cell_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``column, value, cnt``: how often each column holds each value, as text; null stands for missing.
+
+    One pass and one shuffle serve all columns, and frequent values are counted
+    before the shuffle. Counts of several tables can be added up.
+    """
+    # Adding 0.0 turns -0.0, which equals it, into the same text.
+    exact = lambda c: F.col(c) + F.lit(0.0) if isinstance(df.schema[c].dataType, FLOATING) else F.col(c)
+    cells = [
+        F.struct(F.lit(c).alias("column"), F.when(~missing(df, c), exact(c)).cast("string").alias("value"))
+        for c in columns or df.columns
+    ]
+    return value_counts(df.select(F.inline(F.array(*cells))))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: SQL type, missing and distinct counts and shares, uniqueness."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(missing(df, c)).alias(f"_m{i}"))
-        aggs.append(F.count_distinct(F.when(~missing(df, c), F.col(c))).alias(f"_d{i}"))
-    row = df.agg(*aggs)
-    rows = F.col("_rows")
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        m, d = F.col(f"_m{i}"), F.col(f"_d{i}")
-        present = rows - m
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.lit(f.dataType.simpleString()).alias("type"),
-                m.cast("bigint").alias("missing"),
-                F.try_divide(m.cast("double"), rows.cast("double")).alias("missing_share"),
-                d.cast("bigint").alias("distinct"),
-                F.try_divide(d.cast("double"), present.cast("double")).alias("distinct_share"),
-                ((d == present) & (d > 0)).alias("is_unique"),
-            )
-        )
-    return _wide_to_long(row, structs)
+    counts = cell_counts(df).groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("cnt"))), F.lit(0)).alias("present"),
+        F.count("value").alias("distinct"),
+    )
+    types = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "column string, type string"
+    )
+    missing_cells, present, distinct = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("missing", "present", "distinct"))
+    return types.join(counts, "column", "left").select(
+        "column",
+        "type",
+        missing_cells.alias("missing"),
+        F.try_divide(missing_cells.cast("double"), (missing_cells + present).cast("double")).alias("missing_share"),
+        distinct.alias("distinct"),
+        F.try_divide(distinct.cast("double"), present.cast("double")).alias("distinct_share"),
+        ((distinct == present) & (distinct > 0)).alias("is_unique"),
+    )
 
 
 # ---------------------------------------------------------------- numeric
@@ -376,27 +388,23 @@ def value_text(df: DataFrame, column: str) -> Column:
 def profile_top_values(df: DataFrame, k: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
     """The k commonest non-null values per column, ties by ascending value.
 
-    Doubles are left out by default. Each column's top-k is a bounded
-    ``orderBy().limit(k)`` over its value counts.
+    Doubles are left out by default. All columns are counted together, and each
+    task keeps only the k best of a column before they are compared.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if not isinstance(f.dataType, FLOATING)]
+    numbers = [c for c in numeric_columns(df) if c in columns]
     total = df.agg(F.count(F.lit(1))).scalar()
-    frames = []
-    for c in columns:
-        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("count"))
-        top = counts.orderBy(F.col("count").desc(), F.col(c).asc()).limit(k)
-        ranked = _ranked_top(top, [-F.col("count"), F.col(c)], [c, "count"])
-        frames.append(
-            ranked.select(
-                F.lit(c).alias("column"),
-                F.col("rank").cast("int"),
-                value_text(df, c).alias("value"),
-                F.col("count").cast("bigint"),
-                (F.col("count") / total.cast("double")).alias("share"),
-            )
-        )
-    return _union(frames)
+    by_value = F.when(F.col("column").isin(*numbers), F.col("value").try_cast("decimal(38,6)"))
+    order = Window.partitionBy("column").orderBy(F.desc("cnt"), by_value, "value")
+    ranked = cell_counts(df, columns).where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "column",
+        F.col("rank").cast("int"),
+        "value",
+        F.col("cnt").cast("bigint").alias("count"),
+        (F.col("cnt") / total.cast("double")).alias("share"),
+    )
 
 
 def _strip(c: Column) -> Column:
@@ -782,8 +790,16 @@ def cramers_v(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def profile_correlations(df: DataFrame) -> DataFrame:
-    """Spearman between numeric columns and Cramér's V between string/boolean columns."""
-    return spearman(df).unionByName(cramers_v(df))
+    """Spearman between numeric columns and Cramér's V between string/boolean columns.
+
+    There is no row if the table has no two columns of either kind.
+    """
+    frames = []
+    if len(numeric_columns(df)) > 1:
+        frames.append(spearman(df))
+    if len(string_columns(df) + boolean_columns(df)) > 1:
+        frames.append(cramers_v(df))
+    return _union(frames) if frames else df.sparkSession.createDataFrame([], CORRELATIONS)
 
 
 # ---------------------------------------------------------------- alerts

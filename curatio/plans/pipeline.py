@@ -39,7 +39,8 @@ from curatio.operators.quality import RESULT_SCHEMA, QualityGateError, run_suite
 from curatio.plans import reports, retail
 from curatio.plans.abt import analytics_base_table
 from curatio.plans.feeds import curate_parsed, parse_feed, quarantine_parsed, read_feed
-from curatio.sources.checkpoints import checkpoint_dir, materialize
+from curatio.plans.profiles import write_full_profile
+from curatio.sources.checkpoints import checkpoint_dir
 from curatio.sources.snapshots import (
     SnapshotNotFound,
     new_snapshot_id,
@@ -84,6 +85,14 @@ class Zones:
     def profiles(self) -> str:
         return f"{self.root}/profiles"
 
+    @property
+    def full_profiles(self) -> str:
+        return f"{self.root}/profiles/full"
+
+    @property
+    def deliveries(self) -> str:
+        return f"{self.root}/quality/deliveries"
+
     @property
     def quality(self) -> str:
         return f"{self.root}/quality/checks"
@@ -135,9 +144,29 @@ def run_feed(
     allow_empty: bool = False,
 ) -> FeedRun:
     """Quarantine, curate, gate, publish and profile one landed feed."""
+    return publish_feed(read_feed(spark, landing, feed), feed, run_ts, zones, run_id, raise_on_failure, allow_empty)
+
+
+def publish_feed(
+    landed: DataFrame,
+    feed: str,
+    run_ts,
+    zones: Zones,
+    run_id: str,
+    raise_on_failure: bool = False,
+    allow_empty: bool = False,
+    full_profile: bool = False,
+) -> FeedRun:
+    """Quarantine, curate, gate, publish and profile landed lines of ``feed``.
+
+    With ``full_profile``, a published table also gets all its profile tables
+    (:mod:`curatio.plans.profiles`). They are written before the snapshot is,
+    so a reader who finds a snapshot finds its profile.
+    """
+    spark = landed.sparkSession
     spec = retail.FEEDS[feed]
     checkpoint_dir(spark)
-    parsed = parse_feed(read_feed(spark, landing, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(landed, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = write_quarantine_csv(quarantine_parsed(parsed), zones.quarantine(feed, run_id))
         curated = curate_parsed(parsed, feed, run_ts).checkpoint(eager=True)
@@ -151,6 +180,8 @@ def run_feed(
     elif failed:
         log.warning("%s", QualityGateError(spec.table, failed))
     else:
+        if full_profile:
+            write_full_profile(curated, zones.full_profiles, spec.table, run_ts, run_id)
         snapshot = write_snapshot(curated, zones.curated, spec.table, run_id)
     profile = write_snapshot(column_summary(curated, spec.table), zones.profiles, spec.table, run_id)
     run = FeedRun(feed, spec.table, curated, checks, failed, snapshot, quarantine, profile)
@@ -185,16 +216,25 @@ def run_full_refresh(
             tables[run.table] = read_latest_snapshot(spark, zones.curated, run.table)
         else:
             tables[run.table] = run.curated
+    return publish_abt(feeds, tables, run_ts, zones, run_id)
+
+
+def publish_abt(
+    feeds: dict[str, FeedRun], tables: dict[str, DataFrame], run_ts, zones: Zones, run_id: str, full_profile: bool = False
+) -> RefreshRun:
+    """Build the ABT from curated tables; publish and profile it if it and all feeds pass."""
     abt = analytics_base_table(
         tables["sales"], tables["products"], tables["orders"], tables["customers"], tables["countries"]
     ).checkpoint(eager=True)
-    checks, failed = _evaluate(spark, abt, retail.SUITES["abt"])
+    checks, failed = _evaluate(abt.sparkSession, abt, retail.SUITES["abt"])
     store_checks(checks, zones, f"{run_id}-abt", run_ts)
     feeds_failed = [run.table for run in feeds.values() if not run.passed]
     snapshot = profile = None
     if failed or feeds_failed:
         log.warning("analytics base table not published: own failures %s, failed feeds %s", failed, feeds_failed)
     else:
+        if full_profile:
+            write_full_profile(abt, zones.full_profiles, "abt", run_ts, run_id)
         snapshot = write_snapshot(abt, zones.consumable, "abt", run_id)
         profile = write_snapshot(column_summary(abt, "abt"), zones.profiles, "abt", run_id)
     return RefreshRun(feeds, abt, checks, failed, snapshot, profile)

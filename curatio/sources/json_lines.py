@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curatio.sources.snapshots import any_path
 from curatio.sources.tables import read_parquet
 from curatio.functions.json_text import (
     STATUS_OBJECT,
@@ -37,14 +38,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` the 1-based line position in the file. Large files are split
     across tasks as usual: each split's first line number comes from a small
     per-split count table, so numbering never gathers a file in one task.
-    A missing path gives an empty frame.
+    Only a line feed ends a line; a carriage return is part of it. A missing
+    path gives an empty frame.
     """
-    try:
-        text = spark.read.format("text").load(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], LANDED_SCHEMA)
-        raise
+    if not any_path(spark, path):
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
     rows = text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),

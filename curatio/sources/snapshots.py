@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, which may hold wildcards."""
+    fs, jpath = _fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
     fs, jpath = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
     out = fs.create(jpath, False)
