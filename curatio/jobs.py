@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from curatio.operators import profile as P
 from curatio.operators.state import merge_latest
 from curatio.plans import arrivals, feeds, reports, retail
+from curatio.plans.backfill import backfill
+from curatio.plans.changes import write_history
 from curatio.plans.feeds import parse_feed, read_feed
 from curatio.plans.pipeline import (
     Zones,
@@ -31,8 +33,16 @@ from curatio.plans.pipeline import (
     validation_history,
     zone_root,
 )
+from curatio.plans.replay import as_text, replay_feed
 from curatio.sources.checkpoints import materialize
-from curatio.sources.snapshots import SnapshotNotFound, read_latest_snapshot, write_snapshot
+from curatio.sources.snapshots import (
+    SnapshotNotFound,
+    new_snapshot_id,
+    read_latest_snapshot,
+    read_quarantine_csv,
+    write_quarantine_csv,
+    write_snapshot,
+)
 
 __all__ = [
     "curate_sale_feed",
@@ -193,6 +203,38 @@ def customer_latest_state(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.parquet(path).select(*CUSTOMER_STATE_COLUMNS)
 
 
+def change_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of every record with the period in which it was valid."""
+    return write_history(spark, landing, f"{zone_root(spark)}/history/{folder_id(landing)}")
+
+
+def monthly_backfill(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """What a run for each landing month published, rejected or lacked, and which month readers see."""
+    root = f"{zone_root(spark)}/backfill/{folder_id(landing)}-{new_snapshot_id()}"
+    return backfill(spark, landing, run_ts or now_utc(), root)
+
+
+def replay_quarantine(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """Every rejected line of the four strict feeds, checked again more leniently, with the record it yields."""
+    run_ts, run_id, frames = run_ts or now_utc(), new_snapshot_id(), []
+    for feed in feeds.STRICT_FEEDS:
+        parsed = parse_feed(read_feed(spark, landing, feed), feed)
+        curated = materialize(feeds.curate_parsed(parsed, feed, run_ts))
+        lines = replay_feed(parsed, curated, feed, run_ts, zones(spark), run_id).lines
+        values = as_text("record", feed).alias("values")
+        frames.append(lines.select("feed", "line_id", "recovered", "errors", values, "is_new"))
+    return feeds.union_all(frames)
+
+
+def quarantine_csv_round_trip(spark: SparkSession, landing: str) -> DataFrame:
+    """Every rejected line as a reader of the quarantine CSV files finds it."""
+    run_id, frames = new_snapshot_id(), []
+    for feed in feeds.ALL_FEEDS:
+        rejected = feeds.quarantine_parsed(parse_feed(read_feed(spark, landing, feed), feed))
+        frames.append(read_quarantine_csv(spark, write_quarantine_csv(rejected, zones(spark).quarantine(feed, run_id))))
+    return feeds.union_all(frames)
+
+
 def zones(spark: SparkSession) -> Zones:
     """The output zones used by the publishing jobs of this session."""
     return Zones(zone_root(spark))

@@ -10,6 +10,7 @@ unless the field is nullable, and of its JSON type:
 * ``boolean``      ``true`` or ``false``
 * ``lax_integer``  an integer, a number with zero fraction, or a string of an
   optional sign and digits, within 64 bits
+* ``lax_boolean``  ``true`` or ``false``, also as a string in any letter case, or 1 or 0
 * ``lax_float``    a number, ``true``/``false`` (1.0/0.0) or a string holding a
   decimal number
 
@@ -21,7 +22,7 @@ struct column so that curation can select them without re-parsing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,6 +34,7 @@ STRING = "string"
 BOOLEAN = "boolean"
 LAX_INTEGER = "lax_integer"
 LAX_FLOAT = "lax_float"
+LAX_BOOLEAN = "lax_boolean"
 
 _SPARK_TYPES = {
     INTEGER: T.LongType(),
@@ -40,6 +42,7 @@ _SPARK_TYPES = {
     STRING: T.StringType(),
     BOOLEAN: T.BooleanType(),
     LAX_FLOAT: T.DoubleType(),
+    LAX_BOOLEAN: T.BooleanType(),
 }
 
 # Nothing follows, not even a line break, which "$" would allow. The patterns
@@ -66,10 +69,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Contract:
-    """An ordered set of typed fields that a record must satisfy."""
+    """An ordered set of typed fields that a record must satisfy.
+
+    With ``any_case``, a key names its field in any letter case.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    any_case: bool = False
 
     @property
     def field_names(self) -> list[str]:
@@ -82,6 +89,12 @@ class Contract:
     def __contains__(self, name: str) -> bool:
         return name in self.field_names
 
+    def lenient(self) -> Contract:
+        """The same fields, with numbers and booleans also accepted in other forms and keys in any letter case."""
+        forms = {INTEGER: LAX_INTEGER, BOOLEAN: LAX_BOOLEAN}
+        fields = tuple(replace(f, kind=forms.get(f.kind, f.kind)) for f in self.fields)
+        return Contract(self.name, fields, any_case=True)
+
 
 _INT_TYPES_SQL = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
 
@@ -104,6 +117,14 @@ def typed_value_sql(kind: str, entry: str) -> str:
         return f"CASE WHEN {jt} = 'STRING' THEN {_get(entry, 'string')} END"
     if kind == BOOLEAN:
         return f"CASE WHEN {jt} = 'BOOLEAN' THEN {_get(entry, 'boolean')} END"
+    if kind == LAX_BOOLEAN:
+        number, text = _get(entry, "bigint"), _get(entry, "string")
+        return (
+            f"CASE WHEN {jt} = 'BOOLEAN' THEN {_get(entry, 'boolean')} "
+            f"WHEN {jt} IN ({_INT_TYPES_SQL}) THEN CASE {number} WHEN 1 THEN true WHEN 0 THEN false END "
+            f"WHEN {jt} = 'STRING' THEN CASE WHEN {text} RLIKE '^(?i:true){_END}' THEN true "
+            f"WHEN {text} RLIKE '^(?i:false){_END}' THEN false END END"
+        )
     if kind == LAX_INTEGER:
         dec, dbl, text = _get(entry, "decimal(38,10)"), _get(entry, "double"), _get(entry, "string")
         return (
@@ -135,11 +156,12 @@ def apply_contract(df: DataFrame, contract: Contract, entries: str = "entries",
     the record from those columns. The expressions are written as SQL text,
     which keeps building a wide contract cheap.
     """
+    named = lambda name: f"lower(e.name) = '{name.lower()}'" if contract.any_case else f"e.name = '{name}'"
     keep = [f"`{c}`" for c in df.columns]
     fields = list(enumerate(contract.fields))
     picked = df.selectExpr(
         *keep,
-        *[f"try_element_at(filter({entries}, e -> e.name = '{f.name}'), -1) AS _f{i}" for i, f in fields],
+        *[f"try_element_at(filter({entries}, e -> {named(f.name)}), -1) AS _f{i}" for i, f in fields],
     )
     converted = picked.selectExpr(
         *keep,

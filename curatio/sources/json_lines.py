@@ -73,8 +73,10 @@ def scan_lines(landed: DataFrame) -> DataFrame:
     keys as written, each once, in order of first appearance; empty unless
     the line is an object) and ``entries`` (see
     :func:`curatio.functions.json_text.object_entries`). A null line counts
-    as blank.
+    as blank. Objects inside a line may repeat a key, which Spark refuses
+    unless the session allows it, so this is set here.
     """
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     cleaned = landed.withColumn("_clean", F.coalesce(clean_line(F.col("line")), F.lit("")))
     parsed = cleaned.withColumn("_parsed", parse_object(F.col("_clean")))
     classified = parsed.withColumn("_status", line_status(F.col("_clean"), F.col("_parsed")))

@@ -123,3 +123,12 @@ def write_quarantine_csv(rejected: DataFrame, folder: str) -> str:
         "ignoreLeadingWhiteSpace", False
     ).option("ignoreTrailingWhiteSpace", False).csv(folder)
     return folder
+
+
+def read_quarantine_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`write_quarantine_csv`, unchanged; reasons stay joined by ';'."""
+    # Without a null value of its own, Spark reads an empty text in quotes as null.
+    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    schema = "feed string, line_id bigint, source_file string, line_no bigint, line string, reasons string"
+    return spark.read.schema(schema).options(**options, **spaces).csv(folder)
