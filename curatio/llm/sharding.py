@@ -77,8 +77,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     repeated = stored(docs.groupBy(digest).count().where("count > 1").select("digest"))
     few = repeated.count() <= BROADCAST_ROWS
     several = rows.join(F.broadcast(repeated), "digest", "left_semi") if few else rows
-    counted = several.select("row.*").groupBy(*docs.columns).agg(F.count("*").alias("copies"))
-    counted = counted.select(F.struct(*docs.columns).alias("row"), digest, "copies")
+    counted = several.groupBy("row", "digest").agg(F.count("*").alias("copies"))
     first = counted.withColumn("number", F.explode(F.expr(f"sequence(0L, least(copies, {BLOCK}) - 1)")))
     more = (
         counted.where(F.col("copies") > BLOCK)
