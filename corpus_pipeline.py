@@ -7,20 +7,19 @@ kept. Every stage's result is written as Parquet and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curatio.llm.decontamination import drop_contaminated
 from curatio.llm.mixing import mix_sources
 from curatio.llm.near_duplicates import drop_near_duplicates
 from curatio.llm.sharding import shuffle_into_shards
 from curatio.llm.storage import stored
-from curatio.llm.toxicity import learn_toxicity, score_toxicity
+from curatio.llm.toxicity import learn_toxicity, toxicity_of
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic, by a model of ``labels``."""
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    return docs.where(toxicity_of("text", model) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that all sources have equal shares."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, number=None)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

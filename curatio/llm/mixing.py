@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from curatio.llm.storage import stored
 
 SALTS = 32
+#: Further copies of a row are made elsewhere, in blocks of this size.
+BLOCK = 1000
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 1, number: str | None = "copy"
+) -> DataFrame:
     """Repeat or drop documents so that each source gets its share, then shuffle them all.
 
     ``weights`` gives the wanted share of documents by ``source``; it need not
@@ -26,10 +30,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     ``doc_id`` and ``text``: the result doesn't depend on partitioning, and the
     expected size is that of the input.
 
-    Rows carry their ``copy`` number from 1, which replaces a column of that name.
+    The copies of a row are numbered from 1 in the column ``number``, which replaces
+    one of that name; if it is None, only the columns of ``docs`` are returned.
     Equal rows get equal numbers of copies. An empty table gives an empty one.
     """
-    docs = docs.drop("copy")
+    docs = docs.drop(number) if number else docs
     totals = docs.groupBy("source").agg(F.count("*").alias("n"))
     if weights is None:
         totals = totals.withColumn("weight", F.lit(1.0))
@@ -57,16 +62,30 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("mix_source"),
         F.pmod(draw, F.lit(SALTS)).cast("int").alias("mix_salt"),
     )
-    return (
+    counted = (
         drawn.join(rates, ["mix_source", "mix_salt"])
         .withColumn("copies", F.expr("least + size(filter(cumulative, c -> c <= uniform))"))
-        .where("copies > 0")
-        .select("row", "draw", F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
+        .select("row", "draw", "copies")
+    )
+    copies = (
+        _copies(counted)
         .withColumn("place", F.xxhash64(F.lit(seed), "draw", "copy"))
         .repartition("place")
         .sortWithinPartitions("place")
-        .select("row.*", "copy")
     )
+    return copies.select("row.*", F.col("copy").alias(number)) if number else copies.select("row.*")
+
+
+def _copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, numbered by ``copy``; a row with very many is made by several tasks."""
+    first = counted.where("copies > 0").withColumn("copy", F.explode(F.expr(f"sequence(1L, least(copies, {BLOCK}))")))
+    more = (
+        counted.where(F.col("copies") > BLOCK)
+        .withColumn("block", F.explode(F.expr(f"sequence(1L, (copies - 1) div {BLOCK})")))
+        .repartition("draw", "block")
+        .withColumn("copy", F.explode(F.expr(f"sequence(block * {BLOCK} + 1, least(copies, (block + 1) * {BLOCK}))")))
+    )
+    return first.select("row", "draw", "copy").unionAll(more.select("row", "draw", "copy"))
 
 
 def _distributions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.sampling import SAMPLE_ROWS, bounded_sample
@@ -203,16 +203,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity(bounded_sample(marked))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, the probability from 0 to 1 that the whole text is toxic.
+def toxicity_of(text: str, model: ToxicityModel) -> Column:
+    """The probability from 0 to 1 that the whole text is toxic; null and empty texts are scored as texts without a match."""
 
-    Null and empty texts are scored as texts without a match. Every row is kept;
-    a column named ``toxicity`` is replaced.
-    """
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = model.matcher()
         for texts in batches:
             yield pd.Series([model.score(*model.features(automaton, t)) for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return toxicity(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with :func:`toxicity_of` their ``text``. Every row is kept; a column named ``toxicity`` is replaced."""
+    return docs.withColumn("toxicity", toxicity_of("text", model))
