@@ -92,8 +92,8 @@ def feed_file_manifest(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, landing: str) -> DataFrame:
-    """Every rejected line with its origin and reasons."""
-    return feeds.quarantine_report(spark, landing)
+    """Every rejected line with its origin and reasons, written to the quarantine zone as CSV and read from there."""
+    return quarantine_csv_round_trip(spark, landing).withColumn("reasons", F.split("reasons", ";"))
 
 
 def quarantine_summary(spark: SparkSession, landing: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 MARKER = "_PUBLISHED"
 PREFIX = "snapshot="
+#: CSV with a header, quotes doubled and white space kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class SnapshotNotFound(FileNotFoundError):
@@ -119,16 +121,13 @@ def write_quarantine_csv(rejected: DataFrame, folder: str) -> str:
     ``escape='"'``, ``multiLine`` and both ``ignore...WhiteSpace`` options off.
     """
     out = rejected.withColumn("reasons", F.array_join("reasons", ";"))
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).csv(folder)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
     return folder
 
 
 def read_quarantine_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of :func:`write_quarantine_csv`, unchanged; reasons stay joined by ';'."""
     # Without a null value of its own, Spark reads an empty text in quotes as null.
-    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
-    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    options = CSV_OPTIONS | {"multiLine": True, "lineSep": "\n", "nullValue": "\0"}
     schema = "feed string, line_id bigint, source_file string, line_no bigint, line string, reasons string"
-    return spark.read.schema(schema).options(**options, **spaces).csv(folder)
+    return spark.read.schema(schema).options(**options).csv(folder)

@@ -20,6 +20,7 @@ from curatio.plans.pipeline import Zones
 from curatio.plans.replay import as_text, replay_feed
 from curatio.sources import snapshots
 from curatio.sources.json_lines import LANDED_SCHEMA, read_text_lines, scan_lines
+from curatio.streaming.jobs import stream_order_enrichment, stream_sale_feed
 
 RUN_TS = "2027-01-01 00:00:00"
 KETTLE = '{"ProductId": 1, "Name": "Kettle", "ManufacturedCountry": "DE", "WeightGrams": 700},'
@@ -206,3 +207,15 @@ def test_values_of_all_columns_are_counted_together(spark):
         ("f", 1, "true", 3), ("f", 2, "false", 1), ("n", 1, "3", 2), ("n", 2, "20", 2), ("s", 1, "b", 2), ("s", 2, " b", 1),
     ]
     assert profile_columns(table.limit(0)).where(F.col("distinct") > 0).isEmpty()
+
+
+def test_a_line_sent_again_after_a_restart_keeps_its_first_stamp(spark, scratch_dir):
+    for day in (1, 2):
+        lines = ['{"SaleId": 1, "OrderId": 2, "ProductId": 3, "Quantity": 4}', ' {"SaleId": %d},\r' % day]
+        landed(spark, lines).write.mode("append").parquet(f"{scratch_dir}/sales")
+        landed(spark, ['{"OrderId": 2, "CustomerId": 5, "Date": "2026-01-01"}']).write.mode("append").parquet(f"{scratch_dir}/orders")
+        out = stream_order_enrichment(spark, f"{scratch_dir}/sales", f"{scratch_dir}/orders", f"{scratch_dir}/out", f"2027-01-0{day} 00:00:00")
+        stream_sale_feed(spark, f"{scratch_dir}/sales", f"{scratch_dir}/sale", RUN_TS)
+    assert [tuple(r) for r in out.collect()] == [(1, 2, 3, 4, 5, "2026-01-01")]
+    rejected = snapshots.read_quarantine_csv(spark, f"{scratch_dir}/sale/quarantine").collect()
+    assert sorted(r.line for r in rejected) == [' {"SaleId": 1},\r', ' {"SaleId": 2},\r']
