@@ -5,8 +5,8 @@ sought, and whose limits depend on nearby bytes alone: each window of 200 bytes
 belongs to the phrase of its least 50-byte hash. So a repeated window lies in
 equal phrases or in phrases around an equal trigger, and the corpus can be sorted
 by its phrases instead of its suffixes. Most of a repetitive corpus is settled by
-counting phrases; windows are compared only in a dictionary of the different
-phrases that share a trigger.
+counting phrases. The different phrases that share a trigger are cut into blocks of
+windows, and single windows are compared only in blocks that are equal in part.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curatio.llm.shingles import mixed
@@ -23,7 +23,9 @@ from curatio.llm.storage import stored
 
 LENGTH = 200
 TRIGGER = 50
+STEP = 16  # windows compared at once before single ones are
 SEGMENT = 1 << 21  # bytes of a text handled at once
+LOW = np.uint64((1 << 22) - 1)  # bits of a trigger's hash that give way to its place
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _tables: list[np.ndarray] = []
@@ -56,14 +58,13 @@ def phrases(data: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes = Hashes(data)
     starts = np.arange(len(data) - TRIGGER + 1)
     triggers = hashes.of(starts, starts + TRIGGER)
-    low = np.uint64((1 << 22) - 1)
-    least = (triggers & ~low) | starts.astype(np.uint64)  # the leftmost of equal hashes
+    least = (triggers & ~LOW) | starts.astype(np.uint64)  # the leftmost of equal hashes
     width, span = LENGTH - TRIGGER + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[: len(data) - LENGTH + 1], least[width - span :])
-    at = (least & low).astype(np.int64)
+    at = (least & LOW).astype(np.int64)
     first = np.r_[0, np.flatnonzero(np.diff(at)) + 1]
     windows = np.diff(np.r_[first, len(at)])
     return triggers[at[first]], hashes.of(first, first + windows + LENGTH - 1), first, windows
@@ -90,30 +91,75 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], names=["key", *names])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], room: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of the phrases asked for."""
-    found: list[tuple[np.ndarray, ...]] = []
-    size = 0
+def _blocks(batches: Iterator[pa.RecordBatch], room: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """The phrases asked for in blocks of up to STEP windows, each with the string that all of them hold.
+
+    Blocks begin at fixed distances from the trigger, so equal windows of two
+    phrases lie in blocks with an equal ``core``. ``left`` and ``right`` are the
+    bytes around it, up to the ends of the block's first and last window.
+    """
+    kinds = {"key": "int64", "core": "int64", "left": "binary", "right": "binary", "first": "int64", "windows": "int32", "alone": "bool"}
+    schema = pa.schema([(name, pa.type_for_alias(kind)) for name, kind in kinds.items()])
+    rows: list[tuple] = []
 
     def together() -> pa.RecordBatch:
-        return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["window", "key", "first", "alone"])
+        return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
     for batch in batches:
-        for key, text, asks in zip(batch["key"].to_pylist(), batch["text"], batch["asks"].to_pylist(), strict=True):
-            data = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
-            for ask in asks:
-                first = np.arange(ask["windows"])
-                part = data[ask["first"] : ask["first"] + ask["windows"] + LENGTH - 1]
-                hashes = Hashes(part).of(first, first + LENGTH).view(np.int64)
-                found.append((hashes, np.full(len(first), key), first + ask["first"], np.full(len(first), ask["alone"])))
-                size += len(first)
-            if size >= room:
-                yield together()
-                found, size = [], 0
-    if found:
+        for key, text, asks in zip(batch["key"].to_pylist(), batch["text"], batch["asks"], strict=True):
+            data = text.as_py().encode("utf-8", "replace")
+            for first, windows, alone in zip(*(x.to_pylist() for x in asks.values.flatten()), strict=True):
+                part = data[first : first + windows + LENGTH - 1]
+                rows.extend((key, core, left, right, first + at, size, alone) for core, left, right, at, size in _cut(part, windows))
+                if len(rows) >= room:
+                    yield together()
+                    rows = []
+    if rows:
         yield together()
 
 
+def _cut(phrase: bytes, windows: int) -> Iterator[tuple[int, bytes, bytes, int, int]]:
+    """``core, left, right, first, windows`` of each block of a phrase."""
+    hashes = Hashes(np.frombuffer(phrase, np.uint8))
+    starts = np.arange(LENGTH - TRIGGER + 1)
+    trigger = int(np.argmin(hashes.of(starts, starts + TRIGGER) & ~LOW))
+    inner = trigger - STEP * np.arange((trigger - windows + 1) // STEP, trigger // STEP + 1)
+    cores = hashes.of(inner, inner + LENGTH - STEP + 1).view(np.int64)
+    for core, start in zip(cores.tolist(), inner.tolist(), strict=True):
+        first, last = max(start - STEP + 1, 0), min(start, windows - 1)
+        yield core, phrase[first:start], phrase[start + LENGTH - STEP + 1 : last + LENGTH], first, last - first + 1
+
+
+def _span(first: str, windows: Column) -> Column:
+    return F.struct(F.col(first).alias("start"), (F.col(first) + windows + LENGTH - 1).alias("end")).alias("span")
+
+
+def _shared_parts(blocks: DataFrame) -> DataFrame:
+    """``key, span`` of the windows of ``alone`` blocks that other blocks hold too."""
+    outer = F.xxhash64("left", "right").alias("outer")
+    cores = (
+        blocks.select("core", outer)
+        .groupBy("core")
+        .agg(F.count("*").alias("n"), F.min("outer").alias("least"), F.max("outer").alias("most"))
+        .where("n > 1")
+        .select("core", (F.col("least") != F.col("most")).alias("varied"))
+    )
+    shared = stored(blocks.join(cores, "core").withColumn("outer", outer))
+    settled = shared.groupBy("core", "outer").agg(F.count("*").alias("n"), F.bool_or("alone").alias("wanted")).where("n > 1 and wanted")
+    whole = shared.where("alone").join(settled, ["core", "outer"]).select("key", _span("first", F.col("windows")))
+    # Each window is its core with bytes on both sides, fewer on the left and more on the right from one to the next.
+    edges = F.expr("xxhash64(substring(left, i + 1), substring(right, 1, length(right) - windows + 1 + i))")
+    windows = (
+        shared.where("varied")
+        .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+        .select("core", edges.alias("edges"), "key", (F.col("first") + F.col("i")).alias("first"), "alone")
+    )
+    # The windows of one phrase differ, so a window found twice is in two phrases.
+    twice = windows.groupBy("core", "edges").agg(F.count("*").alias("n"), F.bool_or("alone").alias("wanted")).where("n > 1 and wanted")
+    parts = windows.where("alone").join(twice, ["core", "edges"]).select("key", _span("first", F.lit(1)))
+    return whole.unionAll(parts)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key, spans``: the parts of texts covered by strings of 200 bytes that also start elsewhere.
 
@@ -133,7 +179,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         repeated.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.any_value("varied").alias("varied"))
     )
     whole = repeated.join(dictionary.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select(
-        "key", F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("end")).alias("span")
+        "key", _span("first", F.col("windows"))
     )
     asks = (
         dictionary.where("varied")
@@ -141,13 +187,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_list("ask").alias("asks"))
     )
-    windows = stored(docs.join(asks, "key").mapInArrow(_windows, "window long, key long, first long, alone boolean"))
-    # The windows of one phrase differ, so a window found twice is in two phrases.
-    twice = windows.groupBy("window").agg(F.count("*").alias("n"), F.bool_or("alone").alias("wanted")).where("n > 1 and wanted")
-    parts = windows.where("alone").join(twice, "window").select(
-        "key", F.struct(F.col("first").alias("start"), (F.col("first") + LENGTH).alias("end")).alias("span")
+    blocks = stored(
+        docs.join(asks, "key").mapInArrow(
+            _blocks, "key long, core long, left binary, right binary, first long, windows int, alone boolean"
+        )
     )
-    return whole.unionAll(parts).groupBy("key").agg(F.collect_list("span").alias("spans"))
+    return whole.unionAll(_shared_parts(blocks)).groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
