@@ -19,3 +19,9 @@ def parse_order_date(text: Column) -> Column:
     rest = F.substring(t, 11, 1)
     shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ((F.length(t) == 10) | rest.isin(" ", "T"))
     return F.when(shaped, F.try_to_date(head, "yyyy-MM-dd"))
+
+
+def parse_sale_day(text: Column) -> Column:
+    """As :func:`parse_order_date`, and also dd/mm/yyyy if nothing follows it."""
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.coalesce(parse_order_date(text), F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy")))

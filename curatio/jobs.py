@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curatio.operators import profile as P
 from curatio.operators.state import merge_latest
-from curatio.plans import arrivals, feeds, reports, retail
+from curatio.plans import arrivals, feeds, hindsight, reports, retail
 from curatio.plans.backfill import backfill
 from curatio.plans.changes import write_history
 from curatio.plans.feeds import parse_feed, read_feed
@@ -208,6 +208,21 @@ def change_history(spark: SparkSession, landing: str) -> DataFrame:
     return write_history(spark, landing, f"{zone_root(spark)}/history/{folder_id(landing)}")
 
 
+def point_in_time_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of every sale with what was known of its order, product, customer and country when it arrived."""
+    return hindsight.sales_as_known(spark, landing)
+
+
+def product_demand_features(spark: SparkSession, landing: str) -> DataFrame:
+    """Each product's daily quantity without gaps, with lags and the mean of the four weeks before."""
+    return hindsight.product_demand(spark, landing)
+
+
+def delivery_drift(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
+    """How far the values of each delivered column moved from month to month."""
+    return hindsight.delivery_drift(spark, landing, run_ts or now_utc())
+
+
 def monthly_backfill(spark: SparkSession, landing: str, run_ts=None) -> DataFrame:
     """What a run for each landing month published, rejected or lacked, and which month readers see."""
     root = f"{zone_root(spark)}/backfill/{folder_id(landing)}-{new_snapshot_id()}"
