@@ -21,26 +21,37 @@ from curatio.llm.sampling import bounded_sample
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
-LETTER = re.compile(r"[^\W\d_]")
+PIECE = 1 << 19  # characters of a text handled at once
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 # Letters stay, other ASCII characters become spaces, so that n-grams see the ends of words.
 _ASCII = np.array([i if chr(i).isalpha() else 32 for i in range(128)], np.uint32)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Hash buckets of all character n-grams of the lower-cased text and a space at each end."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(codes < 128, _ASCII[np.minimum(codes, 127)], codes)
-    found = []
-    for n in ORDERS:
-        if len(codes) >= n:
-            mixed = np.full(len(codes) - n + 1, n, np.uint32)
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the character n-grams of the lower-cased text and a space at each end, and how many fall into each."""
+    padded = f" {text.lower()} "
+    total = np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(padded), PIECE):
+        codes = np.frombuffer(padded[start : start + PIECE + max(ORDERS) - 1].encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.where(codes < 128, _ASCII[np.minimum(codes, 127)], codes)
+        found = []
+        for n in ORDERS:
+            size = max(0, min(PIECE, len(codes) - n + 1))  # n-grams that begin in this piece
+            mixed = np.full(size, n, np.uint32)
             for i in range(n):
-                mixed = (mixed ^ codes[i : len(codes) - n + 1 + i]) * MULTIPLIERS[i]
+                mixed = (mixed ^ codes[i : i + size]) * MULTIPLIERS[i]
                 mixed ^= mixed >> np.uint32(15)
             found.append(mixed & np.uint32(BUCKETS - 1))
-    return np.concatenate(found)
+        total += np.bincount(np.concatenate(found), minlength=BUCKETS)
+    buckets = np.flatnonzero(total)
+    return buckets, total[buckets]
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as ½ and Ⅷ count as word characters, but aren't letters."""
+    return any(found.group().isalpha() for found in WORD_CHARACTER.finditer(text))
 
 
 @dataclass
@@ -53,11 +64,12 @@ class LanguageModel:
     temperature: float = 1.0
 
     def logits(self, text: str) -> np.ndarray:
-        return self.weights[ngrams(text)].mean(axis=0, dtype=np.float64) + self.bias
+        buckets, counts = ngram_counts(text)
+        return counts @ self.weights[buckets] / counts.sum() + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0
         p = _softmax(self.logits(text) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())
@@ -72,7 +84,7 @@ def fit_language_model(
     labelled: list[tuple[str, str]], alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, epochs: int = 2, seed: int = 1
 ) -> LanguageModel:
     """Learn from (text, language) pairs; a tenth of them sets the temperature alone."""
-    texts = [(t, y) for t, y in dict(labelled).items() if LETTER.search(t)]
+    texts = [(t, y) for t, y in dict(labelled).items() if has_letter(t)]
     languages = sorted({y for _, y in texts})
     if not texts:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
@@ -82,7 +94,7 @@ def fit_language_model(
     frequency = np.zeros(BUCKETS)
     for i, (text, language) in enumerate(texts):
         if i not in held:
-            buckets, counts = np.unique(ngrams(text), return_counts=True)
+            buckets, counts = ngram_counts(text)
             frequency[buckets] += 1
             rows.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32), languages.index(language)))
     idf = np.log((1 + len(rows)) / (1 + frequency)) + 1
