@@ -52,7 +52,14 @@ NOTICES = ["Licensed under {}", "Licensed under the {}", "This work is licensed
 # Every text worth a lookup as a single line has one of these words.
 NOTICE_WORDS = r"(?i)licen[cs]e|permission|permitted|public domain|warranty"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB\xBF\u2000-\u206F\u3000-\u303F]+"
-COPYRIGHT_LINE = r"(?m)^[^\w\n©]*(?:copyright\b|©|\(c\)\s|c\)\s|all rights reserved).*$"
+# Prose can begin a line with "copyright" or "(c)" too; in a notice a year, a sign or a placeholder follows.
+COPYRIGHT_LINE = r"(?m)^[^\w\n©]*(?:copyright[\s:,]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(?c\)\s*(?:\d{4}|[<\[{])|all rights reserved).*$"
+
+# Copyright statements inside the paragraphs of GNU licences, which line breaks can put anywhere in a line.
+COPYRIGHT_STATEMENT = (
+    r"(?s)copyright\s+\(c\)\s+(?:[\d,\s-]+free\s+software\s+foundation.{0,200}?(?=everyone\s+is\s+permitted)"
+    r"|\S+\s+<?name\s+of\s+author>?|year\s+your\s+name)"
+)
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -67,7 +74,8 @@ def known_texts() -> list[tuple[str, str]]:
 
 def canonical(text: Column) -> Column:
     """``text`` without copyright lines, case, punctuation and what sets equivalent spellings apart."""
-    words = F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), SEPARATORS)
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, ""), COPYRIGHT_LINE, "")
+    words = F.split(bare, SEPARATORS)
     # One space before all alternatives: the search looks closer only where a word begins.
     variants = f" (?:{'|'.join([NOTICE_VERBS, *VARIANTS])})"
     kept = "".join(f"${i + 1}" for i in range(len(VARIANTS)))
