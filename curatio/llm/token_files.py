@@ -135,7 +135,7 @@ def _text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
         for text in texts:
             # str.split takes these four control characters for white space, tokenizers don't.
             split = [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-            new = [word for word in set(split) if word not in words]
+            new = list(set(split).difference(words))
             if len(words) + len(new) > WORDS_KEPT:
                 words.clear()
                 new = list(set(split))
@@ -153,7 +153,9 @@ def _word_encoder(encoder, plain: Callable[[list[str]], list[list[int]]]) -> Cal
     word before it, and pass the bytes of the rest to the model, each as one character.
     """
     model = encoder.model
-    alone = lambda word: [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+    # ASCII letters are the characters of their own bytes.
+    characters = lambda word: word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+    alone = lambda word: [token.id for token in model.tokenize(characters(word))]
     samples = ["a", "word", "unbelievable", "qzxjkv", "été", "grün", "señor", "ačžő"]
     stops = dict(zip([".", ",", ".,"], plain([".", ",", ".,"]), strict=True)) | {"": []}
     simple = all(
